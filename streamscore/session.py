@@ -24,11 +24,13 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "streamscore", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "streamscore", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the library expects."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = {**RECOMMENDED_CONF, **REQUIRED_CONF,
             "spark.sql.shuffle.partitions": str(shuffle_partitions),
+            "spark.driver.memory": driver_memory,
             "spark.ui.enabled": "false"}
     conf.update(extra or {})
     for key, value in conf.items():
