@@ -320,6 +320,31 @@ def _orphans(facts: DataFrame, keys: DataFrame, key: str, name: str) -> DataFram
     return missing.agg(F.count(F.lit(1)).alias("breaches")).select(F.lit(name).alias("check_name"), "breaches")
 
 
+def kpi_totals(scored: DataFrame, clock: str = "prediction_timestamp",
+               contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Headline totals over the VALID rows of scored events.
+
+    Facts, distinct countries, distinct minutes of the clock column, three
+    4-place means, the largest stored error and the three band counts. The
+    VALID condition sits inside each aggregate rather than in a filter, which
+    keeps the long status expression out of the scan.
+    """
+    from streamscore.contract import HIGH_BAND, LOW_BAND, MEDIUM_BAND
+    valid = F.col("processing_status") == VALID
+    band = error_band(F.col("prediction_error"), contract)
+    return scored.agg(
+        F.count_if(valid).alias("facts"),
+        F.count_distinct(F.when(valid, F.col(contract.country))).alias("countries"),
+        F.count_distinct(F.when(valid, time_bucket(F.col(clock).cast("timestamp_ntz")))).alias("minutes"),
+        rounded_mean(F.when(valid, F.col("actual_score"))).alias("avg_actual_score"),
+        rounded_mean(F.when(valid, F.col("predicted_score"))).alias("avg_predicted_score"),
+        rounded_mean(F.when(valid, F.col("prediction_error"))).alias("avg_prediction_error"),
+        F.max(F.when(valid, F.col("prediction_error"))).alias("max_error"),
+        F.count_if(valid & (band == LOW_BAND)).alias("low_errors"),
+        F.count_if(valid & (band == MEDIUM_BAND)).alias("medium_errors"),
+        F.count_if(valid & (band == HIGH_BAND)).alias("high_errors"))
+
+
 # --- dashboard ---------------------------------------------------------------
 
 def dashboard_tables(tables: WarehouseTables) -> dict[str, DataFrame]:

@@ -242,13 +242,15 @@ def _new_dimension_rows(valid: DataFrame, existing: DataFrame, key_col: str, id_
 
 def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Column,
                   contract: Contract = DEFAULT_CONTRACT, now: datetime | None = None,
-                  prepare=None) -> None:
+                  prepare=None, land_only: bool = False) -> None:
     """Land, validate, score and load one batch of messages under ``key``.
 
     ``prediction`` is a column over the contract's double features (for a
     linear model, plain arithmetic). ``prepare`` may add columns it needs,
     such as an ML model's output, to the validated frame. Running the same
     key again replaces the earlier attempt's rows, so retries add nothing.
+    ``land_only`` stops after the landing write, leaving the messages RECEIVED
+    (what a crash between landing and outcome leaves behind).
     """
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
     now_col = F.lit(now).cast("timestamp")
@@ -274,6 +276,8 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
         F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("message_timestamp"),
         "event_payload_text", "event_payload", now_col.alias("received_at"), F.lit(key).alias(BATCH)),
         "raw_landing")
+    if land_only:
+        return
     valid = checked.filter(F.col("processing_status") == VALID)
     # 2. dimensions from accepted facts only
     countries = wh.read("dim_country").filter(F.col(BATCH) != key)
