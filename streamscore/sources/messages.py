@@ -11,8 +11,17 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def read_messages(spark: SparkSession, base: str, name: str = "event_messages") -> DataFrame:
-    """The message log as a batch DataFrame with the envelope columns."""
-    return read_table(spark, base, name).select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA])
+    """The message log as a batch DataFrame with the envelope columns.
+
+    Validation is CPU-heavy per row, so a log stored in fewer splits than the
+    cluster has cores is spread round-robin first; large logs already scan in
+    many splits and are left as they are.
+    """
+    df = read_table(spark, base, name).select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA])
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_message_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
