@@ -254,7 +254,7 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
     """
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
     now_col = F.lit(now).cast("timestamp")
-    distinct = messages.dropDuplicates(POSITION)
+    distinct = messages.distinct()
     fresh = _new_positions(wh, distinct, key)
     codes = _topic_codes(wh, messages, key)
     validated = validate_events(fresh.withColumn("raw_event_id", raw_event_id(codes)), contract)

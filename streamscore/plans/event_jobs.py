@@ -2,7 +2,9 @@
 
 Validation is row-local, so these jobs validate first and only then make
 positions distinct: the shuffle that removes re-delivered copies carries a few
-small columns instead of the message bytes.
+small columns instead of the message bytes. A re-delivered row is an exact
+copy, so its derived columns are equal too and ``distinct()`` over them keeps
+one row per position as a hash aggregate.
 """
 
 from __future__ import annotations
@@ -36,13 +38,13 @@ def _checked(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
 def parse_events(spark: SparkSession, base: str) -> DataFrame:
     """Per position: whether the value is one strict JSON document, and its kind."""
     return V.parse_events(_messages(spark, base)).select(*POSITION, "parsed", "json_kind") \
-        .dropDuplicates(POSITION)
+        .distinct()
 
 
 def missing_event_fields(spark: SparkSession, base: str) -> DataFrame:
     """Per parsed position: absent contract fields in contract order."""
     parsed = V.missing_fields(V.parse_events(_messages(spark, base)), C)
-    return parsed.filter("parsed").select(*POSITION, "missing").dropDuplicates(POSITION)
+    return parsed.filter("parsed").select(*POSITION, "missing").distinct()
 
 
 def _steps(spark: SparkSession, base: str) -> DataFrame:
@@ -54,7 +56,7 @@ def event_type_errors(spark: SparkSession, base: str) -> DataFrame:
     v = V.missing_fields(_steps(spark, base), C)
     complete = v.filter(F.col("parsed") & (F.size("missing") == 0))
     bad = F.when(F.col("processing_status") == "INVALID_SCHEMA", F.col("error_field"))
-    return complete.select(*POSITION, bad.alias("bad_field")).dropDuplicates(POSITION)
+    return complete.select(*POSITION, bad.alias("bad_field")).distinct()
 
 
 def event_value_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -67,13 +69,13 @@ def event_value_errors(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, base: str) -> DataFrame:
     """Per position: validation status and failing field, first failure winning."""
-    return _steps(spark, base).select(*POSITION, "processing_status", "error_field").dropDuplicates(POSITION)
+    return _steps(spark, base).select(*POSITION, "processing_status", "error_field").distinct()
 
 
 def route_events(spark: SparkSession, base: str, rejected_path: str | None = None) -> DataFrame:
     """The valid branch with typed values; the rejected branch is written with its reasons."""
     per_position = _steps(spark, base).select(
-        *POSITION, "processing_status", "error_field", C.country, C.year, *C.numbers).dropDuplicates(POSITION)
+        *POSITION, "processing_status", "error_field", C.country, C.year, *C.numbers).distinct()
     valid, rejected = V.route(per_position, C)
     target = rejected_path or f"{new_work_dir(spark, 'route')}/rejected"
     rejected.select(*POSITION, "processing_status", "error_field").write.mode("overwrite").parquet(target)
@@ -83,7 +85,7 @@ def route_events(spark: SparkSession, base: str, rejected_path: str | None = Non
 def check_storable(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
     """Per position: final status once unstorable valid events become PREDICTION_ERROR."""
     return _checked(spark, base, model_id).select(*POSITION, "processing_status", "error_field") \
-        .dropDuplicates(POSITION)
+        .distinct()
 
 
 def rejection_summary(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
@@ -103,7 +105,7 @@ def country_error_ranking_from_events(spark: SparkSession, base: str, model_id:
     """
     per_position = _checked(spark, base, model_id).select(
         *POSITION, "processing_status", F.col(C.country).alias("country_name"), "actual_score",
-        "predicted_score", "prediction_error").dropDuplicates(POSITION)
+        "predicted_score", "prediction_error").distinct()
     return rank_countries(per_position.filter(F.col("processing_status") == VALID))
 
 
