@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscore.operators.indexing import literal_frame
 from streamscore.sources.legacy import RAW_COLUMNS, WarehouseTables
 
 # Store table names, parents first.
@@ -45,10 +46,10 @@ class TableStore:
         """Empty all four tables (new generation) so ids and checkpoints start afresh."""
         number = int(self.generation.lstrip("g") or 0) + 1
         self.generation = f"g{number}"
-        self.spark.createDataFrame([(self.generation,)], "value string").coalesce(1).write.mode("overwrite") \
+        literal_frame(self.spark, [(self.generation,)], "value string").coalesce(1).write.mode("overwrite") \
             .text(f"{self.root}/_generation")
         for name in STORE_TABLES:
-            self.spark.createDataFrame([], schemas[name]).write.mode("overwrite").parquet(self.path(name))
+            literal_frame(self.spark, [], schemas[name]).write.mode("overwrite").parquet(self.path(name))
         return self
 
     def counts(self, labels=("raw_events", "countries", "dates", "facts")) -> DataFrame:

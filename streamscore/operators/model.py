@@ -74,8 +74,9 @@ def linear_weights(model: PipelineModel, contract: Contract = DEFAULT_CONTRACT,
 
 def coefficient_table(spark, weights: LinearWeights) -> DataFrame:
     """One row per term: the intercept, then each feature."""
+    from streamscore.operators.indexing import literal_frame
     rows = [("intercept", weights.intercept)] + [(name, coef) for name, coef in weights.terms]
-    return spark.createDataFrame(rows, "term string, coefficient double")
+    return literal_frame(spark, rows, "term string, coefficient double")
 
 
 def score(df: DataFrame, model: PipelineModel) -> DataFrame:

@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 
 from streamscore.contract import DEFAULT_CONTRACT, RECEIVED, VALID, Contract
 from streamscore.functions.expressions import year_to_date
-from streamscore.operators.indexing import dense_index
+from streamscore.operators.indexing import (checkpoint_location, dense_index, drop_checkpoint,
+                                            literal_frame, reliable_checkpoint)
 from streamscore.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from streamscore.operators.validate import reason_text, score_and_check, validate_events
 from streamscore.sources.legacy import WarehouseTables
@@ -119,7 +120,7 @@ class Warehouse:
         """Start a new empty generation: empty tables, new checkpoint, ids from the start."""
         number = int(self.generation.lstrip("g") or 0) + 1
         self.generation = f"g{number}"
-        self.spark.createDataFrame([(self.generation,)], "value string").coalesce(1) \
+        literal_frame(self.spark, [(self.generation,)], "value string").coalesce(1) \
             .write.mode("overwrite").text(self._marker())
         return self.create()
 
@@ -194,7 +195,9 @@ def _topic_codes(wh: Warehouse, batch: DataFrame, key: str) -> Column:
     new = [t for t in topics if t not in known]
     start = max(known.values(), default=-1) + 1
     registered = [(t, start + i, key) for i, t in enumerate(new)]
-    wh.write(wh.spark.createDataFrame(registered, SCHEMAS["topic_codes"]), "topic_codes")
+    if registered:
+        wh.write(literal_frame(wh.spark, registered, "topic string, topic_code bigint, batch_key string"),
+                 "topic_codes")
     codes = {**known, **{t: c for t, c, _ in registered}}
     if codes and max(codes.values()) >= _MAX_TOPICS:
         raise ValueError("too many topics for the raw_event_id layout")
@@ -214,17 +217,22 @@ def raw_event_id(codes: Column) -> Column:
         F.raise_error(F.lit("message position outside the raw_event_id layout")).cast("bigint"))
 
 
-def _new_positions(wh: Warehouse, batch: DataFrame, key: str) -> DataFrame:
-    """Positions of the batch not landed by an earlier batch."""
+def _new_positions(wh: Warehouse, messages: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Positions of the batch not landed by an earlier batch.
+
+    Nothing to remove when no earlier batch landed anything. A batch of at
+    most ``MAX_BROADCAST_ROWS`` messages (counted on the position columns of
+    the raw batch, an upper bound of its distinct positions) is broadcast
+    against a scan of the landed positions, which returns only repeats; a
+    larger batch uses a shuffle anti join.
+    """
     landed = wh.read("raw_landing").filter(F.col(BATCH) != key).select(
         F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"))
-    positions = batch.select(*POSITION)
-    small = bounded_broadcast(positions, MAX_BROADCAST_ROWS)
-    if small is not positions:
-        # Small batch: scan the landed positions against the broadcast batch
-        # positions; only repeats come back, and those are few.
-        repeats = landed.join(small, POSITION, "left_semi")
+    if landed.limit(1).count() == 0:
+        return batch
+    if messages.select(*POSITION).limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        repeats = landed.join(F.broadcast(messages.select(*POSITION).distinct()), POSITION, "left_semi")
         return batch.join(repeats, POSITION, "left_anti")
     return batch.join(landed, POSITION, "left_anti")
 
@@ -255,7 +263,7 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
     now_col = F.lit(now).cast("timestamp")
     distinct = messages.distinct()
-    fresh = _new_positions(wh, distinct, key)
+    fresh = _new_positions(wh, messages, distinct, key)
     codes = _topic_codes(wh, messages, key)
     validated = validate_events(fresh.withColumn("raw_event_id", raw_event_id(codes)), contract)
     if prepare is not None:
@@ -269,7 +277,8 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
         F.when(F.col("parsed"), F.to_json("doc")).alias("event_payload"),
         "processing_status", "error_field", contract.country, contract.year,
         *[f"stored_{f}" for f in contract.features], "actual_score", "predicted_score", "prediction_error",
-    ).checkpoint(eager=True)
+    )
+    checked = reliable_checkpoint(checked, "batch-stage")
     # 1. landing, before any outcome
     wh.write(checked.select(
         "raw_event_id", F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
@@ -277,6 +286,7 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
         "event_payload_text", "event_payload", now_col.alias("received_at"), F.lit(key).alias(BATCH)),
         "raw_landing")
     if land_only:
+        drop_checkpoint(wh.spark, checkpoint_location(checked))
         return
     valid = checked.filter(F.col("processing_status") == VALID)
     # 2. dimensions from accepted facts only
@@ -305,6 +315,7 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
         "raw_event_id", "processing_status", "error_field",
         reason_text(F.col("processing_status"), F.col("error_field")).alias("error_message"),
         now_col.alias("processed_at"), F.lit(key).alias(BATCH)), "raw_outcomes")
+    drop_checkpoint(wh.spark, checkpoint_location(checked))
 
 
 def scored_messages(wh: Warehouse) -> DataFrame:

@@ -4,7 +4,10 @@ Validation is row-local, so these jobs validate first and only then make
 positions distinct: the shuffle that removes re-delivered copies carries a few
 small columns instead of the message bytes. A re-delivered row is an exact
 copy, so its derived columns are equal too and ``distinct()`` over them keeps
-one row per position as a hash aggregate.
+one row per position as a hash aggregate. Where a filter on the computed
+status follows, positions are deduplicated by key instead: a filter on a
+grouping column would be pushed below the aggregate and Catalyst would inline
+the long status expression into the scan.
 """
 
 from __future__ import annotations
@@ -61,7 +64,7 @@ def event_type_errors(spark: SparkSession, base: str) -> DataFrame:
 
 def event_value_errors(spark: SparkSession, base: str) -> DataFrame:
     """Per well-typed event: the first out-of-range field, or null."""
-    statuses = validate_events(spark, base)
+    statuses = _steps(spark, base).select(*POSITION, "processing_status", "error_field").dropDuplicates(POSITION)
     typed = statuses.filter(F.col("processing_status").isin(VALID, "INVALID_VALUES"))
     bad = F.when(F.col("processing_status") == "INVALID_VALUES", F.col("error_field"))
     return typed.select(*POSITION, bad.alias("bad_field"))
@@ -75,7 +78,7 @@ def validate_events(spark: SparkSession, base: str) -> DataFrame:
 def route_events(spark: SparkSession, base: str, rejected_path: str | None = None) -> DataFrame:
     """The valid branch with typed values; the rejected branch is written with its reasons."""
     per_position = _steps(spark, base).select(
-        *POSITION, "processing_status", "error_field", C.country, C.year, *C.numbers).distinct()
+        *POSITION, "processing_status", "error_field", C.country, C.year, *C.numbers).dropDuplicates(POSITION)
     valid, rejected = V.route(per_position, C)
     target = rejected_path or f"{new_work_dir(spark, 'route')}/rejected"
     rejected.select(*POSITION, "processing_status", "error_field").write.mode("overwrite").parquet(target)
@@ -105,7 +108,7 @@ def country_error_ranking_from_events(spark: SparkSession, base: str, model_id:
     """
     per_position = _checked(spark, base, model_id).select(
         *POSITION, "processing_status", F.col(C.country).alias("country_name"), "actual_score",
-        "predicted_score", "prediction_error").distinct()
+        "predicted_score", "prediction_error").dropDuplicates(POSITION)
     return rank_countries(per_position.filter(F.col("processing_status") == VALID))
 
 

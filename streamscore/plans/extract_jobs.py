@@ -148,7 +148,8 @@ def train_forest(spark: SparkSession, base: str) -> DataFrame:
     rows = split.select("_rows").first()["_rows"]
     test = M.score(split.filter(F.col("split") == "test"), model)
     out = M.metrics_row(test, "forest", rows, C)
-    result = spark.createDataFrame(out.collect(), out.schema)
+    from streamscore.operators.indexing import literal_frame
+    result = literal_frame(spark, [tuple(r) for r in out.collect()], out.schema)
     split.unpersist()
     return result
 
