@@ -200,6 +200,33 @@ def rejected_events(raw: DataFrame) -> DataFrame:
             .orderBy(F.desc("received_at"), F.desc("raw_event_id")))
 
 
+def processing_latency(raw: DataFrame) -> DataFrame:
+    """Per status: events, events still without a processing time, and seconds from receipt to processing.
+
+    Mean and largest latency are over events that have both times; a backlog of
+    RECEIVED events shows as ``unprocessed_events``.
+    """
+    seconds = F.unix_micros(F.col("processed_at").cast("timestamp")) - \
+        F.unix_micros(F.col("received_at").cast("timestamp"))
+    return (raw.groupBy("processing_status")
+            .agg(F.count(F.lit(1)).alias("total_events"),
+                 F.count_if(F.col("processed_at").isNull()).alias("unprocessed_events"),
+                 F.round(F.avg(seconds) / F.lit(1_000_000.0), 6).alias("avg_latency_seconds"),
+                 (F.max(seconds) / F.lit(1_000_000.0)).alias("max_latency_seconds"))
+            .orderBy(F.desc("total_events"), "processing_status"))
+
+
+def country_year_scores(details: DataFrame) -> DataFrame:
+    """Per exact country name and source year: count, 4-place means of actual and predicted, signed bias."""
+    bias = exact_mean(F.col("predicted_score")) - exact_mean(F.col("actual_score"))
+    return (details.groupBy("country_name", "source_year")
+            .agg(F.count(F.lit(1)).alias("total_predictions"),
+                 rounded_mean(F.col("actual_score")).alias("avg_actual_score"),
+                 rounded_mean(F.col("predicted_score")).alias("avg_predicted_score"),
+                 bias.alias("prediction_bias"))
+            .orderBy("country_name", "source_year"))
+
+
 # --- rankings and top-k ------------------------------------------------------
 
 def country_ranking(details: DataFrame, n: int | None = None, columns: Iterable[str] | None = None) -> DataFrame:

@@ -160,3 +160,13 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def processing_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per status: events, backlog without a processing time, and receipt-to-processing seconds."""
+    return R.processing_latency(_tables(spark, base).raw)
+
+
+def country_year_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per country and survey year of detailed facts: count, 4-place means and signed bias."""
+    return R.country_year_scores(R.prediction_details(_tables(spark, base)))

@@ -13,7 +13,7 @@ TABLES = ["raw_event_log", "country_dim", "date_dim", "prediction_facts"]
 ORDERED = {"year_error_range", "event_quality", "error_band_counts", "country_ranking", "latest_predictions",
            "worst_predictions", "year_summary", "prediction_trend", "top_countries", "country_ranking_top20",
            "predicted_vs_actual", "worst_predictions_12", "worst_predictions_20", "rejected_events",
-           "trace_predictions"}
+           "trace_predictions", "processing_latency", "country_year_scores"}
 
 
 def _norm(value):
