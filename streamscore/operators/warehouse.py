@@ -220,18 +220,25 @@ def raw_event_id(codes: Column) -> Column:
 def _new_positions(wh: Warehouse, messages: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Positions of the batch not landed by an earlier batch.
 
-    Nothing to remove when no earlier batch landed anything. A batch of at
-    most ``MAX_BROADCAST_ROWS`` messages (counted on the position columns of
-    the raw batch, an upper bound of its distinct positions) is broadcast
-    against a scan of the landed positions, which returns only repeats; a
-    larger batch uses a shuffle anti join.
+    Nothing to remove when no earlier batch landed anything. A repeat has the
+    same offset as its original, so the landed positions are first restricted
+    to the batch's offset range, a filter pushed to the Parquet scan that skips
+    files of older offsets. A batch of at most ``MAX_BROADCAST_ROWS`` messages
+    (counted on the raw batch, an upper bound of its distinct positions) is
+    broadcast against that scan, which returns only repeats; a larger batch
+    uses a shuffle anti join.
     """
     landed = wh.read("raw_landing").filter(F.col(BATCH) != key).select(
         F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"))
     if landed.limit(1).count() == 0:
         return batch
-    if messages.select(*POSITION).limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    bounds = messages.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                          F.count(F.lit(1)).alias("n")).first()
+    if bounds["n"] == 0:
+        return batch
+    landed = landed.filter(F.col("offset").between(bounds["lo"], bounds["hi"]))
+    if bounds["n"] <= MAX_BROADCAST_ROWS:
         repeats = landed.join(F.broadcast(messages.select(*POSITION).distinct()), POSITION, "left_semi")
         return batch.join(repeats, POSITION, "left_anti")
     return batch.join(landed, POSITION, "left_anti")
@@ -294,12 +301,14 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
     new_countries = _new_dimension_rows(valid, countries, contract.country, "country_id", "country_name",
                                         now_col)
     wh.write(new_countries.withColumn(BATCH, F.lit(key)), "dim_country")
+    drop_checkpoint(wh.spark, checkpoint_location(new_countries))
     dates = wh.read("dim_date").filter(F.col(BATCH) != key)
     new_years = _new_dimension_rows(valid, dates, contract.year, "date_id", "year", now_col)
     date_cols = year_to_date(F.col("year"))
     wh.write(new_years.select("date_id", *[date_cols[c].alias(c) for c in
                                            ("full_date", "year", "month", "day", "quarter", "month_name")],
                               "created_at", F.lit(key).alias(BATCH)), "dim_date")
+    drop_checkpoint(wh.spark, checkpoint_location(new_years))
     # 3. facts
     country_ids = bounded_broadcast(wh.read("dim_country").select("country_id", "country_name"))
     date_ids = bounded_broadcast(wh.read("dim_date").select("date_id", F.col("year").alias("_year")))
