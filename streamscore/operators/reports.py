@@ -28,7 +28,7 @@ SCORES = ["actual_score", "predicted_score", "prediction_error"]
 
 def raw_event_view(tables: WarehouseTables) -> DataFrame:
     """All ten raw-log columns, one row per raw event."""
-    return tables.raw.select(*RAW_COLUMNS)
+    return tables.raw_columns(*RAW_COLUMNS)
 
 
 def prediction_details(tables: WarehouseTables) -> DataFrame:
@@ -36,7 +36,7 @@ def prediction_details(tables: WarehouseTables) -> DataFrame:
 
     Facts lacking any of the three are left out; repeated raw rows match once.
     """
-    raw = tables.raw.select("raw_event_id", "processing_status", "event_payload")
+    raw = tables.raw_columns("raw_event_id", "processing_status", "event_payload")
     country = bounded_broadcast(tables.country.select("country_id", "country_name"))
     date = bounded_broadcast(tables.date.select("date_id", "full_date", F.col("year").alias("prediction_year")))
     joined = (tables.facts.join(raw, "raw_event_id")
@@ -265,7 +265,7 @@ def latest_predictions(detail: DataFrame, n: int = 15) -> DataFrame:
 
 def trace_predictions(tables: WarehouseTables, n: int = 20) -> DataFrame:
     """The ``n`` newest facts by id with their original message text."""
-    raw = tables.raw.select("raw_event_id", "event_payload_text")
+    raw = tables.raw_columns("raw_event_id", "event_payload_text")
     return (tables.facts.join(raw, "raw_event_id")
             .orderBy(F.desc("prediction_id")).limit(n)
             .select("prediction_id", "raw_event_id", "event_payload_text", *SCORES))
@@ -275,7 +275,7 @@ def trace_predictions(tables: WarehouseTables, n: int = 20) -> DataFrame:
 
 def valid_without_prediction(tables: WarehouseTables) -> DataFrame:
     """VALID raw events that no fact references; expected to be zero."""
-    valid = tables.raw.filter(F.col("processing_status") == VALID).select("raw_event_id")
+    valid = tables.raw_columns("raw_event_id", where=F.col("processing_status") == VALID)
     orphans = valid.join(tables.facts.select("raw_event_id"), "raw_event_id", "left_anti")
     return orphans.agg(F.count(F.lit(1)).alias("valid_events_without_prediction"))
 

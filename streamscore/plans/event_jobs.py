@@ -102,24 +102,26 @@ def rejection_summary(spark: SparkSession, base: str, model_id: int = 1) -> Data
 def country_error_ranking_from_events(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
     """Validate and score every message, then rank countries by predictions and mean error.
 
-    Positions are made distinct before keeping VALID rows: the status is a
-    long expression, and filtering after the aggregate keeps Catalyst from
-    inlining it into the scan.
+    Only VALID rows carry stored scores. They are kept by conditional
+    aggregation rather than a filter: a filter on the long status expression
+    would be pushed into the scan and inlined there.
     """
     per_position = _checked(spark, base, model_id).select(
         *POSITION, "processing_status", F.col(C.country).alias("country_name"), "actual_score",
-        "predicted_score", "prediction_error").dropDuplicates(POSITION)
-    return rank_countries(per_position.filter(F.col("processing_status") == VALID))
+        "predicted_score", "prediction_error").distinct()
+    return rank_countries(per_position)
 
 
-def rank_countries(valid: DataFrame) -> DataFrame:
-    """Count and three 4-place means per exact country name, busiest first."""
-    ranked = valid.groupBy("country_name").agg(
-        F.count(F.lit(1)).alias("total_predictions"),
+def rank_countries(scored: DataFrame) -> DataFrame:
+    """Count and three 4-place means per exact country name of VALID rows, busiest first."""
+    valid = F.col("processing_status") == VALID
+    ranked = scored.groupBy(F.when(valid, F.col("country_name")).alias("country_name")).agg(
+        F.count_if(valid).alias("total_predictions"),
         rounded_mean(F.col("actual_score")).alias("avg_actual_score"),
         rounded_mean(F.col("predicted_score")).alias("avg_predicted_score"),
         rounded_mean(F.col("prediction_error")).alias("avg_prediction_error"))
-    return ranked.orderBy(F.desc("total_predictions"), F.desc("avg_prediction_error"), "country_name")
+    return ranked.filter(F.col("total_predictions") > 0) \
+        .orderBy(F.desc("total_predictions"), F.desc("avg_prediction_error"), "country_name")
 
 
 # --- warehouse loads ---------------------------------------------------------

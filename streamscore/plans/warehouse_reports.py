@@ -60,7 +60,7 @@ def prediction_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_quality(spark: SparkSession, base: str) -> DataFrame:
-    return R.event_quality(_tables(spark, base).raw)
+    return R.event_quality(_tables(spark, base).raw_columns("raw_event_id", "processing_status"))
 
 
 def error_band_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -72,7 +72,7 @@ def score_extent(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validity_measures(spark: SparkSession, base: str) -> DataFrame:
-    return R.validity_measures(_tables(spark, base).raw)
+    return R.validity_measures(_tables(spark, base).raw_columns("raw_event_id", "processing_status"))
 
 
 def score_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +132,10 @@ def latest_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, base: str) -> DataFrame:
-    return R.rejected_events(_tables(spark, base).raw)
+    from pyspark.sql import functions as F
+    not_valid = F.col("processing_status").isNull() | (F.col("processing_status") != "VALID")
+    return R.rejected_events(_tables(spark, base).raw_columns(
+        "raw_event_id", "processing_status", "error_message", "received_at", "event_payload_text", where=not_valid))
 
 
 def valid_without_prediction(spark: SparkSession, base: str) -> DataFrame:
@@ -164,7 +167,8 @@ def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def processing_latency(spark: SparkSession, base: str) -> DataFrame:
     """Per status: events, backlog without a processing time, and receipt-to-processing seconds."""
-    return R.processing_latency(_tables(spark, base).raw)
+    return R.processing_latency(_tables(spark, base).raw_columns(
+        "raw_event_id", "processing_status", "received_at", "processed_at"))
 
 
 def country_year_scores(spark: SparkSession, base: str) -> DataFrame:

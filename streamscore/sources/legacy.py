@@ -27,7 +27,17 @@ class WarehouseTables:
 
     @property
     def raw(self) -> DataFrame:
-        return self.raw_log.dropDuplicates(["raw_event_id"])
+        return self.raw_columns(*RAW_COLUMNS)
+
+    def raw_columns(self, *columns: str, where=None) -> DataFrame:
+        """One row per raw event with only ``columns`` (which must include raw_event_id).
+
+        Rows repeating an id are identical copies, so the distinct projection
+        keeps one row per event as a hash aggregate over the pruned columns; an
+        optional filter is applied first and reaches the Parquet scan.
+        """
+        rows = self.raw_log if where is None else self.raw_log.filter(where)
+        return rows.select(*columns).distinct()
 
 
 def read_legacy(spark: SparkSession, base: str) -> WarehouseTables:
