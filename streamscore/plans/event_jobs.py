@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.contract import DEFAULT_CONTRACT, VALID
-from streamscore.functions.expressions import percentage, rounded_mean
+from streamscore.functions.expressions import rounded_mean
 from streamscore.operators import validate as V
 from streamscore.operators.reports import share_of_total
 from streamscore.operators.scoring import load_weights
