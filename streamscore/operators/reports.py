@@ -386,3 +386,25 @@ def dashboard_tables(tables: WarehouseTables) -> dict[str, DataFrame]:
         "prediction_trend": prediction_trend(tables.facts),
         "event_quality": event_quality(tables.raw),
     }
+
+
+def register_views(tables: WarehouseTables, contract: Contract = DEFAULT_CONTRACT) -> list[str]:
+    """Register the warehouse and its report views as temporary SQL views; returns their names."""
+    details = prediction_details(tables)
+    detail = predictions_detail(details, contract)
+    views = {
+        "raw_happiness_events": tables.raw_log, "dim_country": tables.country, "dim_date": tables.date,
+        "fact_predictions": tables.facts,
+        "dim_raw_event": raw_event_view(tables),
+        "vw_prediction_details": details,
+        "vw_raw_event_quality": event_quality(tables.raw_columns("raw_event_id", "processing_status")),
+        "pbi_predictions_detail": detail,
+        "pbi_country_summary": country_summary(details),
+        "pbi_year_summary": year_summary(tables.facts),
+        "pbi_prediction_trend": prediction_trend(tables.facts),
+        "pbi_event_quality": event_quality(tables.raw_columns("raw_event_id", "processing_status")),
+        "pbi_kpi_summary": kpi_summary(tables.facts),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

@@ -95,3 +95,34 @@ def read_extracts(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Da
         *[decimal_text_to_double(cell(f)).alias(f) for f in contract.features],
         decimal_text_to_double(cell(contract.target)).alias(contract.target),
         missing_mapped(contract).alias("_missing"))
+
+
+def lines_from_files(spark, paths: list[str] | str) -> DataFrame:
+    """Read CSV files into (file_name, line_no, line) rows, one row per physical line.
+
+    Each file is read whole (survey extracts are small) and split on newlines
+    inside the task, so line numbers are exact; the carriage return of CRLF
+    files stays on the line, where the parser drops it.
+    """
+    raw = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    # A final newline leaves one empty element after it, which is not a line.
+    n = F.size(F.split(F.col("value"), "\n"))
+    lines = raw.select("file_name", n.alias("_n"),
+                       F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"))
+    return (lines.filter(~((F.col("_i") == F.col("_n") - 1) & (F.col("line") == "")))
+            .select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line"))
+
+
+def rename_aliases(df: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Rename a header-read frame's alias columns to contract names; absent headers are ignored."""
+    mapping = {alias: field for field, aliases in contract.aliases.items() for alias in aliases
+               if alias in df.columns}
+    return df.withColumnsRenamed(mapping)
+
+
+def union_extracts(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of aligned frames by column name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
