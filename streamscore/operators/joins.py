@@ -5,19 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task; larger sides use a shuffle join.
+# Largest side broadcast to every task, in rows and in estimated bytes; larger
+# sides use a shuffle join.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_WIDTHS = {"string": 32, "binary": 64, "array": 128, "map": 128, "struct": 64, "variant": 128}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The row count is measured (a cheap scan of a small table), so the hint is
-    only given to sides whose size is known; bigger sides are left to a
-    shuffle join that adaptive execution can still convert.
+def row_width(df: DataFrame) -> int:
+    """A rough width of one row in bytes, from the schema."""
+    total = 8
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        total += _WIDTHS.get(name, 8)
+    return total
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured size fits the budget.
+
+    The rows are counted (a cheap scan of a small table, stopping past the
+    limit) and multiplied by an estimated row width, so the hint is only given
+    to sides whose size is known; bigger sides are left to a shuffle join that
+    adaptive execution can still convert.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = max(1, min(max_rows, max_bytes // row_width(df)))
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> "F.Column":

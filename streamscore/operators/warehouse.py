@@ -33,7 +33,7 @@ from streamscore.contract import DEFAULT_CONTRACT, RECEIVED, VALID, Contract
 from streamscore.functions.expressions import year_to_date
 from streamscore.operators.indexing import (checkpoint_location, dense_index, drop_checkpoint,
                                             literal_frame, reliable_checkpoint)
-from streamscore.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from streamscore.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_broadcast
 from streamscore.operators.validate import reason_text, score_and_check, validate_events
 from streamscore.sources.legacy import WarehouseTables
 from streamscore.sources.messages import POSITION
@@ -223,7 +223,7 @@ def _new_positions(wh: Warehouse, messages: DataFrame, batch: DataFrame, key: st
     Nothing to remove when no earlier batch landed anything. A repeat has the
     same offset as its original, so the landed positions are first restricted
     to the batch's offset range, a filter pushed to the Parquet scan that skips
-    files of older offsets. A batch of at most ``MAX_BROADCAST_ROWS`` messages
+    files of older offsets. A batch within the broadcast budget (about a million messages)
     (counted on the raw batch, an upper bound of its distinct positions) is
     broadcast against that scan, which returns only repeats; a larger batch
     uses a shuffle anti join.
@@ -238,7 +238,7 @@ def _new_positions(wh: Warehouse, messages: DataFrame, batch: DataFrame, key: st
     if bounds["n"] == 0:
         return batch
     landed = landed.filter(F.col("offset").between(bounds["lo"], bounds["hi"]))
-    if bounds["n"] <= MAX_BROADCAST_ROWS:
+    if bounds["n"] <= min(MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES // 64):
         repeats = landed.join(F.broadcast(messages.select(*POSITION).distinct()), POSITION, "left_semi")
         return batch.join(repeats, POSITION, "left_anti")
     return batch.join(landed, POSITION, "left_anti")

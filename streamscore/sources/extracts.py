@@ -77,8 +77,9 @@ def missing_mapped(contract: Contract = DEFAULT_CONTRACT) -> Column:
 
 
 def with_layout(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
-    """Records joined to their file's layout (one small row per file, broadcast when small)."""
-    return records(lines).join(bounded_broadcast(layouts(lines, contract)), "file_name")
+    """Records joined to their file's field positions (one narrow row per file, broadcast when small)."""
+    positions = layouts(lines, contract).drop("header")
+    return records(lines).join(bounded_broadcast(positions), "file_name")
 
 
 def read_extracts(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
