@@ -1,4 +1,4 @@
-"""Each report with reference SQL is compared with DuckDB over the same tables."""
+"""Each report that has a DuckDB statement of its result is compared with it over the same tables."""
 
 from decimal import Decimal
 from pathlib import Path
@@ -26,7 +26,7 @@ def _norm(value):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_duckdb_sql(spark, data_dir, folder, name):
     base = str(data_dir / folder)
     con = duckdb.connect()
     for t in TABLES:
