@@ -25,18 +25,21 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def parse_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``text``, ``parsed``, ``json_kind`` and the variant ``doc`` to each message."""
+    """Add ``text``, ``parsed``, ``json_kind`` and the variant ``doc`` to each message.
+
+    Three projections: the text and its UTF-8 check, the parsed document (its
+    own projection so the parse runs once per message), then the flags.
+    """
     text = J.message_text(F.col(value_col))
-    staged = messages.withColumn("text", text).withColumn("_utf8", J.is_utf8(F.col("text")))
-    staged = staged.withColumn(
-        "_doc", F.when(F.col("_utf8"), J.strict_document(F.col("text"))))
-    ok = F.col("_doc").isNotNull() & ~J.has_non_finite_number(F.col("text"))
-    return (staged
-            .withColumn("parsed", F.coalesce(ok, F.lit(False)))
-            .withColumn("doc", F.when(F.col("parsed"), F.col("_doc")))
-            .withColumn("json_kind", F.when(F.col("parsed"), J.json_kind(F.col("text"))))
-            .withColumn("text", F.when(F.col("_utf8"), F.col("text")))
-            .drop("_doc", "_utf8"))
+    staged = messages.select("*", text.alias("_text"), J.is_utf8(text).alias("_utf8"))
+    staged = staged.select("*", F.when(F.col("_utf8"), J.strict_document(F.col("_text"))).alias("_doc"))
+    ok = F.coalesce(F.col("_doc").isNotNull() & ~J.has_non_finite_number(F.col("_text")), F.lit(False))
+    staged = staged.select("*", ok.alias("parsed"))
+    return staged.select(
+        *[c for c in messages.columns],
+        F.when(F.col("_utf8"), F.col("_text")).alias("text"), "parsed",
+        F.when(F.col("parsed"), F.col("_doc")).alias("doc"),
+        F.when(F.col("parsed"), J.json_kind(F.col("_text"))).alias("json_kind"))
 
 
 def _missing(contract: Contract) -> Column:
@@ -115,12 +118,12 @@ def validate_events(messages: DataFrame, contract: Contract = DEFAULT_CONTRACT,
     """Add ``processing_status``, ``error_field`` and the typed contract values.
 
     The input keeps its columns; ``country``, ``year`` and the numbers are set
-    for every well-typed event and null otherwise.
+    for every well-typed event and null otherwise. The plan is a handful of
+    projections so that building it stays cheap on the driver.
     """
     parsed = parse_events(messages, value_col)
-    typed = parsed.select("*", _missing(contract).alias("_missing"), *_type_columns(contract))
+    typed = parsed.select("*", _missing(contract).alias("_missing"), *_type_columns(contract), *_values(contract))
     typed = typed.withColumn("_bad_type", _first_bad_type(contract))
-    valued = typed.select("*", *_values(contract))
     missing_text = F.array_join(F.col("_missing"), ",")
     status = (F.when(~F.col("parsed"), F.lit(INVALID_SCHEMA))
               .when(F.size("_missing") > 0, F.lit(INVALID_SCHEMA))
@@ -131,11 +134,10 @@ def validate_events(messages: DataFrame, contract: Contract = DEFAULT_CONTRACT,
              .when(F.size("_missing") > 0, missing_text)
              .when(F.col("_bad_type").isNotNull(), F.col("_bad_type"))
              .otherwise(_first_bad_value(contract)))
-    out = valued.withColumn("processing_status", status).withColumn("error_field", field)
     well_typed = F.col("parsed") & (F.size("_missing") == 0) & F.col("_bad_type").isNull()
-    out = out.withColumn(contract.year, F.when(well_typed, F.col("_year_value").try_cast("int")))
-    for f in (contract.country, *contract.numbers):
-        out = out.withColumn(f, F.when(well_typed, F.col(f)))
+    values = {contract.year: F.when(well_typed, F.col("_year_value").try_cast("int"))}
+    values.update({f: F.when(well_typed, F.col(f)) for f in (contract.country, *contract.numbers)})
+    out = typed.withColumns({"processing_status": status, "error_field": field, **values})
     helpers = ["_missing", "_bad_type", "_year_value"] + [f"_t_{f}" for f in contract.fields]
     return out.drop(*helpers)
 
