@@ -140,6 +140,25 @@ class Warehouse:
         self.write(date.select("date_id", "full_date", "year", "month", "day", "quarter", "month_name",
                                "created_at", F.lit(key).alias(BATCH)), "dim_date")
 
+    def import_tables(self, tables: WarehouseTables, key: str = "import") -> "Warehouse":
+        """Load another store's four tables (ids kept) into this warehouse under one batch key."""
+        raw = tables.raw
+        self.write(raw.select("raw_event_id", "kafka_topic", "kafka_partition", "kafka_offset",
+                              F.lit(None).cast("timestamp").alias("message_timestamp"), "event_payload_text",
+                              "event_payload", F.col("received_at").cast("timestamp").alias("received_at"),
+                              F.lit(key).alias(BATCH)), "raw_landing")
+        self.write(raw.filter(F.col("processing_status") != RECEIVED).select(
+            "raw_event_id", "processing_status", F.lit(None).cast("string").alias("error_field"), "error_message",
+            F.col("processed_at").cast("timestamp").alias("processed_at"), F.lit(key).alias(BATCH)), "raw_outcomes")
+        self.seed_dimensions(tables.country.withColumn("created_at", F.col("created_at").cast("timestamp")),
+                             tables.date.withColumn("created_at", F.col("created_at").cast("timestamp")), key)
+        self.write(tables.facts.select(
+            "prediction_id", "raw_event_id", "country_id", "date_id", *DEFAULT_CONTRACT.features,
+            "actual_score", "predicted_score", "prediction_error",
+            F.col("prediction_timestamp").cast("timestamp").alias("prediction_timestamp"), "source_year",
+            F.lit(key).alias(BATCH)), "fact_predictions")
+        return self
+
     def raw_log(self) -> DataFrame:
         """The raw event log: landing joined to outcomes; no outcome yet means RECEIVED."""
         outcomes = self.read("raw_outcomes").drop(BATCH)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamscore.operators.mirror import TableStore, mirror_to_store, source_frames
+from streamscore.operators.mirror import TableStore, mirror_to_store
+from streamscore.operators.warehouse import Warehouse
 from streamscore.session import ensure_settings, new_work_dir
 from streamscore.sources.legacy import read_legacy
 
@@ -19,10 +20,16 @@ def mirror_warehouse(spark: SparkSession, base: str, target: str | None = None)
 
 
 def reset_warehouse(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Load a store from the warehouse, reset it, and report the four (zero) table counts."""
+    """Load the tables below ``base`` into a warehouse, reset it, and report the four (zero) table counts.
+
+    The reset starts a new table generation: empty tables, a new stream
+    checkpoint folder, and ids numbered from their first value on the next load.
+    """
     ensure_settings(spark)
-    store = TableStore(spark, target or new_work_dir(spark, "store"))
-    tables = read_legacy(spark, base)
-    mirror_to_store(tables, store)
-    schemas = {name: df.schema for name, df in source_frames(tables).items()}
-    return store.reset(schemas).counts()
+    wh = Warehouse(spark, target or new_work_dir(spark, "warehouse")).create()
+    wh.import_tables(read_legacy(spark, base))
+    old_checkpoint = wh.checkpoint_path()
+    wh.reset()
+    if wh.checkpoint_path() == old_checkpoint:
+        raise RuntimeError("reset did not start a new checkpoint")
+    return wh.counts()

@@ -51,3 +51,18 @@ def test_reset_empties_tables(spark, data_dir):
     wh.reset()
     assert [r.rows for r in wh.counts().collect()] == [0, 0, 0, 0]
     assert Warehouse(spark, wh.root).generation == wh.generation
+
+
+def test_import_then_reset(spark, data_dir):
+    from streamscore.plans import admin_jobs
+    from streamscore.sources.legacy import read_legacy
+    base = str(data_dir / "sf0.001")
+    root = new_work_dir(spark, "test-import")
+    wh = Warehouse(spark, root).create().import_tables(read_legacy(spark, base))
+    tables = read_legacy(spark, base)
+    assert wh.read("fact_predictions").count() == tables.facts.count()
+    statuses = {r.raw_event_id: r.processing_status for r in wh.raw_log().collect()}
+    assert statuses == {r.raw_event_id: r.processing_status for r in tables.raw.collect()}
+    counts = admin_jobs.reset_warehouse(spark, base).collect()
+    assert [(r.table_name, r.rows) for r in counts] == [("raw_events", 0), ("countries", 0), ("dates", 0),
+                                                        ("facts", 0)]
