@@ -7,6 +7,9 @@ Tables (each a Parquet folder below the warehouse root):
 - ``raw_outcomes``: the final status, failing field, reason and time per message;
 - ``dim_country`` / ``dim_date``: dimension rows, created from accepted facts only;
 - ``fact_predictions``: one scored row per VALID message, partitioned by source year;
+- ``minute_partials``: per batch, counts and exact score sums of its new facts per
+  minute of message time; summed over batches they give the live trend with
+  no streaming state, late messages included;
 - ``topic_codes``: a small registry numbering the topics seen, used in ids.
 
 Every table is partitioned by ``batch_key`` and written with dynamic partition
@@ -69,6 +72,10 @@ SCHEMAS = {
         T.StructField("actual_score", DEC_S), T.StructField("predicted_score", DEC_S),
         T.StructField("prediction_error", DEC_S), T.StructField("prediction_timestamp", T.TimestampType()),
         T.StructField("source_year", T.IntegerType()), T.StructField(BATCH, T.StringType())]),
+    "minute_partials": T.StructType([
+        T.StructField("window_start", T.TimestampType()), T.StructField("total_predictions", T.LongType()),
+        T.StructField("sum_actual", T.DecimalType(17, 3)), T.StructField("sum_predicted", T.DecimalType(17, 3)),
+        T.StructField("sum_error", T.DecimalType(17, 3)), T.StructField(BATCH, T.StringType())]),
     "topic_codes": T.StructType([
         T.StructField("topic", T.StringType()), T.StructField("topic_code", T.LongType()),
         T.StructField(BATCH, T.StringType())]),
@@ -338,6 +345,12 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
         *[F.col(f"stored_{f}").alias(f) for f in contract.features],
         "actual_score", "predicted_score", "prediction_error", now_col.alias("prediction_timestamp"),
         F.col(contract.year).alias("source_year"), F.lit(key).alias(BATCH)), "fact_predictions")
+    wh.write(valid.groupBy(F.date_trunc("minute", F.col("timestamp")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("total_predictions"),
+        F.sum("actual_score").cast("decimal(17,3)").alias("sum_actual"),
+        F.sum("predicted_score").cast("decimal(17,3)").alias("sum_predicted"),
+        F.sum("prediction_error").cast("decimal(17,3)").alias("sum_error")).withColumn(BATCH, F.lit(key)),
+        "minute_partials")
     # 4. outcomes last: VALID only once its fact exists
     wh.write(checked.select(
         "raw_event_id", "processing_status", "error_field",
@@ -361,3 +374,19 @@ def scored_messages(wh: Warehouse) -> DataFrame:
         F.coalesce("processing_status", F.lit(RECEIVED)).alias("processing_status"), "error_field",
         "country_name", "source_year", *DEFAULT_CONTRACT.features, "actual_score", "predicted_score",
         "prediction_error")
+
+
+def live_trend(wh: Warehouse) -> DataFrame:
+    """Per minute of message time: facts and three 4-place means, from the per-batch partial sums."""
+    parts = wh.read("minute_partials").groupBy("window_start").agg(
+        F.sum("total_predictions").alias("total_predictions"), F.sum("sum_actual").alias("a"),
+        F.sum("sum_predicted").alias("p"), F.sum("sum_error").alias("e"))
+
+    def mean(c: str) -> Column:
+        return F.round(F.try_divide(F.col(c).cast("decimal(17,3)"),
+                                    F.col("total_predictions").cast("decimal(20,0)")), 4).cast("double")
+
+    return parts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+                        "total_predictions", mean("a").alias("avg_actual_score"),
+                        mean("p").alias("avg_predicted_score"), mean("e").alias("avg_prediction_error")) \
+        .orderBy("window_start")

@@ -13,7 +13,9 @@ distinct with streaming deduplication (a position re-delivered in a later
 micro-batch counts once), then grouped by status or by one-minute windows of
 the message time. No watermark is set, so late messages, even days late, still
 count; the state (distinct positions and per-group sums) is kept in the
-checkpoint's state store.
+checkpoint's state store. Where that state would grow too large, the scoring
+stream's own per-minute partial sums (``warehouse.live_trend``) give the same
+table without streaming state.
 """
 
 from __future__ import annotations

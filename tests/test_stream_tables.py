@@ -68,3 +68,14 @@ def test_mirror_round_trip(spark, data_dir):
         copy = store.read(name)
         assert copy.exceptAll(source.select(*copy.columns)).count() == 0
         assert source.select(*copy.columns).exceptAll(copy).count() == 0
+
+
+def test_trend_from_warehouse_partials(spark, data_dir):
+    from streamscore.operators.warehouse import Warehouse, live_trend
+    from streamscore.session import new_work_dir
+    base = str(data_dir / "sf0.001")
+    root = new_work_dir(spark, "test-partials")
+    stream_jobs.scoring_stream(spark, base, root=root, seed=False).count()
+    from_partials = sorted(tuple(r) for r in live_trend(Warehouse(spark, root)).collect())
+    streamed = sorted(tuple(r) for r in stream_jobs.live_prediction_trend(spark, base).collect())
+    assert from_partials == streamed
