@@ -72,13 +72,22 @@ def harmonize_extracts(spark: SparkSession, base: str, output: str | None = None
     return spark.read.parquet(f"{out}/observations")
 
 
-def load_observations(spark: SparkSession, base: str, curated: str | None = None) -> DataFrame:
-    """The observations to publish: a curated table when given, else the clean records with copies."""
-    if curated is not None:
-        table = spark.read.parquet(curated)
+def load_observations(spark: SparkSession, base: str, curated: str | list[str] | None = None) -> DataFrame:
+    """The observations to publish: the first curated table that exists, else the clean records with copies.
+
+    A curated table must hold all nine contract columns (the job fails naming
+    the missing ones); its numbers are read as double, unparseable values are
+    missing, and incomplete rows are dropped. Without one, the extracts are
+    rebuilt: clean records of complete files, duplicates kept.
+    """
+    from streamscore.operators.warehouse import _exists
+    candidates = [curated] if isinstance(curated, str) else list(curated or [])
+    found = next((c for c in candidates if _exists(spark, c)), None)
+    if found is not None:
+        table = spark.read.parquet(found)
         missing = [f for f in C.fields if f not in table.columns]
         if missing:
-            raise ValueError(f"curated table lacks columns: {', '.join(missing)}")
+            raise ValueError(f"curated table {found} lacks columns: {', '.join(missing)}")
         from streamscore.functions.expressions import decimal_text_to_double
         typed = table.select(F.col(C.country).cast("string").alias(C.country),
                              F.col(C.year).try_cast("int").alias(C.year),
@@ -120,15 +129,20 @@ def train_linear(spark: SparkSession, base: str) -> DataFrame:
     return M.coefficient_table(spark, M.linear_weights(model, C))
 
 
-def train_and_report(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Clean, split, fit least squares, evaluate on held-out rows, save the model, write metrics."""
+def train_and_report(spark: SparkSession, base: str, output: str | None = None, kind: str = "linear") -> DataFrame:
+    """Clean, split, fit (least squares or forest), evaluate on held-out rows, save the model, write metrics."""
     out = output or new_work_dir(spark, "training")
     lines = _lines(spark, base)
     H.harmonize(lines, C).write.mode("overwrite").option("header", True).csv(f"{out}/cleaned")
-    split, model, _ = _fit_linear(spark, base, f"{out}/model")
+    if kind == "linear":
+        split, model, _ = _fit_linear(spark, base, f"{out}/model")
+    elif kind == "forest":
+        split, model = _fit_forest(spark, base, f"{out}/model")
+    else:
+        raise ValueError(f"unknown model kind {kind!r}; use 'linear' or 'forest'")
     rows = split.select("_rows").first()["_rows"]
     test = M.score(split.filter(F.col("split") == "test"), model)
-    metrics = M.metrics_row(test, "linear", rows, C)
+    metrics = M.metrics_row(test, kind, rows, C)
     metrics.write.mode("overwrite").option("header", True).csv(f"{out}/metrics")
     split.unpersist()
     return spark.read.schema(metrics.schema).option("header", True).csv(f"{out}/metrics")

@@ -75,3 +75,21 @@ def test_feature_target_profile(spark, data_dir):
     g = np.array([r[2] for r in rows])
     s = np.array([r[8] for r in rows])
     assert np.isclose(got[0].pearson_r, np.corrcoef(g, s)[0, 1])
+
+
+def test_curated_table_rules(spark, data_dir):
+    from streamscore.session import new_work_dir
+    base = str(data_dir / "sf0.001")
+    folder = new_work_dir(spark, "test-curated")
+    # A made-up curated table with one unparseable and one incomplete row.
+    rows = [("A", 2015, "1.0", "1", "1", "1", "1", "1", "5"), ("B", 2016, "x", "1", "1", "1", "1", "1", "5"),
+            ("C", 2017, "1.0", None, "1", "1", "1", "1", "5")]
+    cols = ["country", "year", "gdp", "family", "health", "freedom", "generosity", "corruption",
+            "actual_happiness_score"]
+    spark.createDataFrame(rows, cols).write.parquet(f"{folder}/good")
+    spark.createDataFrame(rows, cols).drop("gdp", "health").write.parquet(f"{folder}/bad")
+    got = X.load_observations(spark, base, [f"{folder}/absent", f"{folder}/good"]).collect()
+    assert [r.country for r in got] == ["A"]
+    with pytest.raises(ValueError, match="gdp, health"):
+        X.load_observations(spark, base, f"{folder}/bad")
+    assert X.load_observations(spark, base, f"{folder}/absent").count() == len(PX.clean(base))
