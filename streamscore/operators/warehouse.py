@@ -19,7 +19,7 @@ dimensions, facts, outcomes, so a VALID outcome always has its fact. The raw
 event log users see is landing left-joined to outcomes; a message landed
 without an outcome shows as RECEIVED.
 
-``raw_event_id`` packs (topic code, partition, offset) into one bigint, so it
+``raw_event_id`` packs (topic code from 1, partition, offset) into one bigint, so it
 is deterministic, unique per position and survives retries; ``prediction_id``
 equals it. New country and date ids continue after the highest existing id.
 """
@@ -219,7 +219,8 @@ def _topic_codes(wh: Warehouse, batch: DataFrame, key: str) -> Column:
              wh.read("topic_codes").filter(F.col(BATCH) != key).select("topic", "topic_code").collect()}
     topics = sorted(r["topic"] for r in batch.select("topic").distinct().collect())
     new = [t for t in topics if t not in known]
-    start = max(known.values(), default=-1) + 1
+    # Codes start at 1, so packed ids are at least 2**56 and never meet sequential ids.
+    start = max(known.values(), default=0) + 1
     registered = [(t, start + i, key) for i, t in enumerate(new)]
     if registered:
         wh.write(literal_frame(wh.spark, registered, "topic string, topic_code bigint, batch_key string"),
