@@ -68,9 +68,16 @@ def source_frames(tables: WarehouseTables) -> dict[str, DataFrame]:
 
 
 def mirror_to_store(tables: WarehouseTables, store: TableStore) -> DataFrame:
-    """Full refresh of a Parquet store; returns raw-event and fact counts of the copy."""
-    for name, df in source_frames(tables).items():
-        store.write(df, name)
+    """Full refresh of a Parquet store; returns raw-event and fact counts of the copy.
+
+    The target is cleared children first (facts, dates, countries, raw events),
+    then copied parents first, so a reader never sees a fact without its parents.
+    """
+    frames = source_frames(tables)
+    for name in reversed(STORE_TABLES):
+        store.write(literal_frame(store.spark, [], frames[name].schema), name)
+    for name in STORE_TABLES:
+        store.write(frames[name], name)
     raw = store.read("raw_happiness_events").agg(F.count(F.lit(1)).alias("raw_events"), F.lit(0).alias("_k"))
     facts = store.read("fact_predictions").agg(F.count(F.lit(1)).alias("facts"), F.lit(0).alias("_k"))
     return raw.join(facts, "_k").drop("_k")
