@@ -113,6 +113,40 @@ def reason_text(status: Column, field: Column) -> Column:
             .otherwise(F.lit(None)))
 
 
+_EXPRESSIONS: dict = {}
+
+
+def _validation_expressions(contract: Contract) -> dict:
+    """The validation column expressions of a contract, built once per process.
+
+    Column expressions only name columns, so the same objects serve every
+    plan; building them costs thousands of calls into the JVM.
+    """
+    key = id(contract)
+    if key not in _EXPRESSIONS:
+        missing_text = F.array_join(F.col("_missing"), ",")
+        bad_value = _first_bad_value(contract)
+        status = (F.when(~F.col("parsed"), F.lit(INVALID_SCHEMA))
+                  .when(F.size("_missing") > 0, F.lit(INVALID_SCHEMA))
+                  .when(F.col("_bad_type").isNotNull(), F.lit(INVALID_SCHEMA))
+                  .when(bad_value.isNotNull(), F.lit(INVALID_VALUES))
+                  .otherwise(F.lit(VALID)))
+        field = (F.when(~F.col("parsed"), F.lit(None).cast("string"))
+                 .when(F.size("_missing") > 0, missing_text)
+                 .when(F.col("_bad_type").isNotNull(), F.col("_bad_type"))
+                 .otherwise(bad_value))
+        well_typed = F.col("parsed") & (F.size("_missing") == 0) & F.col("_bad_type").isNull()
+        values = {contract.year: F.when(well_typed, F.col("_year_value").try_cast("int"))}
+        values.update({f: F.when(well_typed, F.col(f)) for f in (contract.country, *contract.numbers)})
+        _EXPRESSIONS[key] = {
+            "contract": contract,
+            "typed": [_missing(contract).alias("_missing"), *_type_columns(contract), *_values(contract)],
+            "bad_type": _first_bad_type(contract),
+            "outputs": {"processing_status": status, "error_field": field, **values},
+        }
+    return _EXPRESSIONS[key]
+
+
 def validate_events(messages: DataFrame, contract: Contract = DEFAULT_CONTRACT,
                     value_col: str = "value") -> DataFrame:
     """Add ``processing_status``, ``error_field`` and the typed contract values.
@@ -122,22 +156,9 @@ def validate_events(messages: DataFrame, contract: Contract = DEFAULT_CONTRACT,
     projections so that building it stays cheap on the driver.
     """
     parsed = parse_events(messages, value_col)
-    typed = parsed.select("*", _missing(contract).alias("_missing"), *_type_columns(contract), *_values(contract))
-    typed = typed.withColumn("_bad_type", _first_bad_type(contract))
-    missing_text = F.array_join(F.col("_missing"), ",")
-    status = (F.when(~F.col("parsed"), F.lit(INVALID_SCHEMA))
-              .when(F.size("_missing") > 0, F.lit(INVALID_SCHEMA))
-              .when(F.col("_bad_type").isNotNull(), F.lit(INVALID_SCHEMA))
-              .when(_first_bad_value(contract).isNotNull(), F.lit(INVALID_VALUES))
-              .otherwise(F.lit(VALID)))
-    field = (F.when(~F.col("parsed"), F.lit(None).cast("string"))
-             .when(F.size("_missing") > 0, missing_text)
-             .when(F.col("_bad_type").isNotNull(), F.col("_bad_type"))
-             .otherwise(_first_bad_value(contract)))
-    well_typed = F.col("parsed") & (F.size("_missing") == 0) & F.col("_bad_type").isNull()
-    values = {contract.year: F.when(well_typed, F.col("_year_value").try_cast("int"))}
-    values.update({f: F.when(well_typed, F.col(f)) for f in (contract.country, *contract.numbers)})
-    out = typed.withColumns({"processing_status": status, "error_field": field, **values})
+    exprs = _validation_expressions(contract)
+    typed = parsed.select("*", *exprs["typed"]).withColumn("_bad_type", exprs["bad_type"])
+    out = typed.withColumns(exprs["outputs"])
     helpers = ["_missing", "_bad_type", "_year_value"] + [f"_t_{f}" for f in contract.fields]
     return out.drop(*helpers)
 
