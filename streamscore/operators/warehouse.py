@@ -303,8 +303,9 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
     if prepare is not None:
         validated = prepare(validated)
     scored = score_and_check(validated, prediction, contract)
-    # Checkpoint the slimmed batch: it cuts the lineage to the landing table
-    # this batch is about to write, and survives lost executors.
+    # Stage the slimmed batch as a Parquet table in the shared checkpoint
+    # folder: it cuts the lineage to the landing table this batch is about to
+    # write, survives lost executors, and is read four times without recompute.
     checked = scored.select(
         "raw_event_id", *POSITION, "timestamp",
         F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("event_payload_text"),
