@@ -73,12 +73,12 @@ def proximity_matches(index: DataFrame, anchors: DataFrame, slop: int = 5) -> Da
     return lists.withColumn("near", span).where("near").select("doc_id", "item").distinct()
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:
+def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """Find benchmark phrases of ``window`` words (or whole shorter items) in each document.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence),
     ``n_items``, ``items_sha256`` (of the items found, sorted as strings and joined by commas) and ``contaminated``
-    (at least ``share`` of the words are hit). A null text has no words; items without words never match; rows
+    (at least one in ``one_in`` words is hit). A null text has no words; items without words never match; rows
     that repeat an id are judged by their own text; items without id count as hits but aren't named. With an
     empty benchmark nothing is contaminated.
     """
@@ -110,4 +110,4 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13,
                           F.coalesce(named, F.array().cast("array<string>")).alias("items"))
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                    ((F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share) * F.col("n_words"))).alias("contaminated")))
+                    ((F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))).alias("contaminated")))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamscore.llm import decontamination, mixing, sharding, simhash, token_store, web_archive
+from streamscore.llm import (context_tree, decontamination, line_dedup, mixing, quality, sharding, simhash, token_store,
+                             web_archive)
 from streamscore.llm.digest_index import DigestIndex
 from streamscore.session import new_work_dir
 from streamscore.sources.tables import read_table
@@ -47,7 +49,21 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents to 16 shards of nearly equal bytes."""
-    from pyspark.sql import functions as F
     sharded = sharding.shard_documents(read_table(spark, folder, "documents"))
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents under a context tree learned from nine tenths of them."""
+    return context_tree.score_documents(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the runs of lines that occur earlier in the corpus."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
