@@ -25,9 +25,11 @@ from streamscore.llm.common import staged
 DEPTH = 5
 END = 255  # A byte that UTF-8 never uses ends a document and fills the context before it.
 BLOCK_BYTES = 64 << 20
-_COUNTED = 1 << 22  # Positions counted at once.
+_COUNTED = 1 << 20  # Positions counted at once.
 _PLACED = 1 << 16  # Positions looked up at once: a sequence of 48 bits and a position are sorted as one number.
 _SEQUENCES_PER_PART = 1 << 20
+_WORD = np.uint64(1 << 63)  # Set in the keys of words; the end of a document is this key alone.
+_UNIT = 1e-6  # Log probabilities travel as whole numbers of this unit.
 _LOG2, _LN10 = np.log(2.0), np.log(10.0)
 _POWERS = np.multiply.accumulate(np.full(1 << 12, 0x9E3779B97F4A7C15, np.uint64))
 _LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -170,20 +172,24 @@ class Block:
             found.append((marked[first] >> np.uint64(1), np.add.reduceat(marked & np.uint64(1), first, dtype=np.int64)))
         return _summed(*zip(*found))
 
-    def looked_up(self, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The value of every position's sequence, zero for filling."""
-        result = np.empty(len(self.bytes) - DEPTH)
-        for start in range(0, len(result), _PLACED):
+    def summed(self, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the values of its sequences and its end."""
+        coded, totals = self.coded(), np.zeros(len(self.starts))
+        for start in range(0, len(coded), _PLACED):
             placed = self.sequences(start, _PLACED) << np.uint64(16)
             placed |= np.arange(len(placed), dtype=np.uint64)
             placed.sort()
             sequences = placed >> np.uint64(16)
             first = _first(sequences)
             found = np.minimum(np.searchsorted(known, sequences[first]), len(known) - 1)
-            result[start + (placed & np.uint64(0xFFFF)).astype(np.int64)] = np.repeat(
+            here = np.empty(len(placed))
+            here[(placed & np.uint64(0xFFFF)).astype(np.int64)] = np.repeat(
                 values[found], np.diff(np.append(first, len(placed))))
-        result[~self.coded()] = 0
-        return result
+            here[~coded[start:start + _PLACED]] = 0
+            text, stop = np.searchsorted(self.starts, (start, start + len(here) - 1), "right") - 1
+            cuts = np.maximum(self.starts[text:stop + 1] - start, 0)
+            totals[text:stop + 1] += np.add.reduceat(here, cuts)
+        return totals
 
     def coded(self) -> np.ndarray:
         """True where a position holds a byte of a text or its end, not the filling between texts."""
@@ -193,7 +199,7 @@ class Block:
         return np.cumsum(marks[:-1], dtype=np.int8) > 0
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """64-bit hash and text number of every word; each text ends with the word of hash zero."""
+        """Key and text number of every word, then of every end."""
         data = self.bytes[DEPTH:]
         gap = (data == 32) | ((data >= 9) & (data <= 13)) | (data == END)
         edge = np.flatnonzero(np.diff(np.concatenate(([True], gap, [True])).view(np.int8)))
@@ -204,9 +210,9 @@ class Block:
             place = np.arange(b[0], e[-1]) - np.repeat(b, np.diff(np.append(b, e[-1])))
             value = _LETTERS[data[b[0]:e[-1]]] * _POWERS[place % len(_POWERS)] + (place // len(_POWERS)).astype(np.uint64)
             value[gap[b[0]:e[-1]]] = 0
-            hashes[k:k + (1 << 18)] = np.add.reduceat(value ^ value >> np.uint64(29), b - b[0]) | np.uint64(1)
+            hashes[k:k + (1 << 18)] = np.add.reduceat(value ^ value >> np.uint64(29), b - b[0])
         texts = np.arange(len(self.ends))
-        return (np.concatenate((hashes, np.zeros(len(texts), np.uint64))),
+        return (np.concatenate((hashes >> np.uint64(1) | np.uint64(1), np.zeros(len(texts), np.uint64))) | _WORD,
                 np.concatenate((np.searchsorted(self.ends, begin), texts)))
 
 
@@ -220,26 +226,36 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
+def count_words(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct word keys and how often training texts hold them."""
+    distinct = np.unique(keys)
+    learned, times = np.unique(keys[training], return_counts=True)
+    counts = np.zeros(len(distinct), np.int64)
+    counts[np.searchsorted(distinct, learned)] = times
+    return distinct, counts
+
+
 def _block_rows(number: int, ids: list, texts: list[bytes], training: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row with the block's documents, then a row for each distinct sequence and word with its training count."""
     block = Block(texts)
     sequences = block.counted(training)
     hashes, of = block.words()
-    words = _summed([hashes], [training[of].astype(np.int64)])
+    words = count_words(hashes, training[of])
     held = pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.binary()),
                             "training": pa.array(training)})
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as writer:
         writer.write_batch(held)
-    yield _rows(number, np.zeros(1), np.zeros(1), np.zeros(1), [sink.getvalue().to_pybytes()])
-    for is_word, (keys, counts) in enumerate((sequences, words)):
-        yield _rows(number, np.full(len(keys), is_word), keys.view(np.int64), counts, None)
+    yield _rows(number, np.zeros(1), np.zeros(1), [sink.getvalue().to_pybytes()])
+    for keys, counts in (sequences, words):
+        for k in range(0, len(keys), 1 << 17):
+            yield _rows(number, keys[k:k + (1 << 17)].view(np.int64), counts[k:k + (1 << 17)], None)
 
 
-def _rows(number: int, is_word: np.ndarray, keys: np.ndarray, counts: np.ndarray, held: list | None) -> pa.RecordBatch:
+def _rows(number: int, keys: np.ndarray, counts: np.ndarray, held: list | None) -> pa.RecordBatch:
     return pa.record_batch({
-        "block": pa.array(np.full(len(keys), number, np.int64)), "is_word": pa.array(is_word.astype(bool)),
-        "key": pa.array(keys.astype(np.int64)), "n": pa.array(counts.astype(np.int64)),
+        "block": pa.array(np.full(len(keys), number, np.int64)), "key": pa.array(keys.astype(np.int64)),
+        "n": pa.array(counts.astype(np.int64)),
         "held": pa.nulls(len(keys), pa.binary()) if held is None else pa.array(held, pa.binary())})
 
 
@@ -259,11 +275,11 @@ def read_blocks(documents: DataFrame) -> DataFrame:
         if ids:
             yield from _block_rows(number, ids, texts, np.array(training))
 
-    return staged(documents.mapInArrow(blocks, "block long, is_word boolean, key long, n long, held binary"), "text-blocks")
+    return staged(documents.mapInArrow(blocks, "block long, key long, n long, held binary"), "text-blocks")
 
 
 def sequence_scores(counts: DataFrame) -> DataFrame:
-    """Log10 probability of the last byte of every sequence in ``counts(key, n)``: ``key, value``."""
+    """Log10 probability of the last byte of every sequence in ``counts(key, n)``, in units: ``key, value``."""
     parts = counts.count() // _SEQUENCES_PER_PART + 1
     dealt = counts.withColumn("part", F.pmod(F.hash(F.shiftright("key", 24)), F.lit(parts)))
 
@@ -285,9 +301,9 @@ def sequence_scores(counts: DataFrame) -> DataFrame:
 
     def scores(rows: pa.Table) -> pa.Table:
         keys, solved = tree(rows)
-        return pa.table({"key": keys, "value": solved.log10(mixed, left)})
+        return pa.table({"key": keys, "value": np.rint(solved.log10(mixed, left) / _UNIT).astype(np.int64)})
 
-    return dealt.groupBy("part").applyInArrow(scores, "key long, value double")
+    return dealt.groupBy("part").applyInArrow(scores, "key long, value long")
 
 
 def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
@@ -304,29 +320,26 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
         F.coalesce(fold != 0, F.lit(False)).alias("training")))
     keys = blocks.where("held is null").drop("held")
-    counts = staged(keys.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-    total, distinct = counts.where("is_word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    values = (counts.where("is_word").select("is_word", "key", F.col("n").cast("double").alias("value"))
-              .unionByName(sequence_scores(counts.where("not is_word").select("key", "n"))
-                           .select(F.lit(False).alias("is_word"), "key", "value")))
-    answered = keys.drop("n").join(staged(values, "corpus-values"), ["is_word", "key"])
+    counts = staged(keys.groupBy("key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("blocks")), "corpus-counts")
+    words = counts.where("key < 0")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    # A word that no other block holds needs no answer: its block knows the count.
+    values = (words.where("blocks > 1").select("key", F.col("n").alias("value"))
+              .unionByName(sequence_scores(counts.where("key >= 0").select("key", "n"))))
+    answered = keys.drop("n").join(staged(values, "corpus-values"), "key")
 
     def score(held: pa.Table, answers: pa.Table) -> pa.Table:
         rows = pa.ipc.open_stream(held["held"][0].as_buffer()).read_all()
         block = Block(rows["text"].to_pylist())
-        word, key, value = (answers[c].to_numpy() for c in ("is_word", "key", "value"))
-
-        def sorted_answers(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            own = key[wanted].view(np.uint64)
-            order = np.argsort(own)
-            return own[order], value[wanted][order]
-
-        logs = block.looked_up(*sorted_answers(~word))
-        hashes, of = block.words()
-        known, seen = sorted_answers(word)
-        seen = seen[np.searchsorted(known, hashes)]
+        order = np.argsort(answers["key"].to_numpy().view(np.uint64))
+        key, value = answers["key"].to_numpy().view(np.uint64)[order], answers["value"].to_numpy()[order]
+        split = np.searchsorted(key, _WORD)
+        scores = block.summed(key[:split], value[:split] * _UNIT)
+        found, of = block.words()
+        own, seen = count_words(found, rows["training"].to_numpy()[of])
+        seen[np.searchsorted(own, key[split:])] = value[split:]
+        seen = seen[np.searchsorted(own, found)]
         n, sizes = len(block.ends), block.ends - block.starts
-        scores = np.add.reduceat(logs, block.starts)
         return pa.table({
             "doc_id": rows["doc_id"], "held_out": pa.array(~rows["training"].to_numpy()),
             "n_tokens": np.bincount(of, minlength=n), "n_known": np.bincount(of, seen > 0, n).astype(np.int64),
