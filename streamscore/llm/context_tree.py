@@ -25,7 +25,7 @@ from streamscore.llm.common import staged
 DEPTH = 5
 END = 255  # A byte that UTF-8 never uses ends a document and fills the context before it.
 BLOCK_BYTES = 64 << 20
-_COUNTED = 1 << 20  # Positions counted at once.
+_COUNTED = 1 << 21  # Positions counted at once.
 _PLACED = 1 << 16  # Positions looked up at once: a sequence of 48 bits and a position are sorted as one number.
 _SEQUENCES_PER_PART = 1 << 20
 _WORD = np.uint64(1 << 63)  # Set in the keys of words; the end of a document is this key alone.
@@ -169,7 +169,7 @@ class Block:
             marked = (self.sequences(start, _COUNTED) << np.uint64(1) | learned[here])[coded[here]]
             marked.sort()
             first = _first(marked >> np.uint64(1))
-            found.append((marked[first] >> np.uint64(1), np.add.reduceat(marked & np.uint64(1), first, dtype=np.int64)))
+            found.append((marked[first] >> np.uint64(1), np.add.reduceat(marked & np.uint64(1), first, dtype=np.uint32)))
         return _summed(*zip(*found))
 
     def summed(self, known: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -222,8 +222,11 @@ def _first(ordered: np.ndarray) -> np.ndarray:
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+    merged = np.concatenate(keys)
+    order = np.argsort(merged)
+    merged = merged[order]
+    first = _first(merged)
+    return merged[first], np.add.reduceat(np.concatenate(counts)[order], first, dtype=np.int64)
 
 
 def count_words(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

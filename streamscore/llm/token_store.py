@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,43 +20,70 @@ from pyspark.sql import functions as F
 
 from streamscore.llm.common import staged, text_of
 
-# Words whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+# Words in one of the two generations whose ids a Python worker remembers between batches.
+REMEMBERED_WORDS = 300_000
 ORC_OPTIONS = {"orc.stripe.size": str(64 << 20), "orc.row.index.stride": "1000", "orc.create.index": "true",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zstd"}
 # Texts encoded at once.
 BATCH_TEXTS = 256
-_WORD_START = re.compile(r" (?=\S)")
+_LONG_GAP = re.compile(r" (?:\s|$)")
 _encoders: dict[str, WordEncoder] = {}
 
 
-def _cut(text: str) -> list[str]:
-    """Cut before each space that a visible character follows."""
-    first, *rest = _WORD_START.split(text)
-    return [first, *[" " + word for word in rest]]
-
-
 class WordEncoder:
     """Encodes texts a word at a time and remembers the ids of words.
 
-    A byte-level tokenizer starts a new piece at every space that precedes a visible character, so the ids of a text are
-    those of its words, each with its leading space, in order.
+    A byte-level tokenizer starts a new piece at a space before a visible character, at and after a single line feed between
+    visible characters, and at a comma or stop after a letter. The ids of a text are those of its words in order, and the ids
+    of a word those of its parts.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.signs = {sign: self._ids([sign])[0] for sign in ("\n", ",", ".")}
+        # Words without their leading space, and their ids with it: lately met ones and the generation before.
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [_cut(text) for text in texts]
-        new = list({word for own in words for word in own if word not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list({word for own in words for word in own})
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-        known = self.known
-        return [np.frombuffer(b"".join([known[word] for word in own]), "<u4") for own in words]
+        if len(self.words) > REMEMBERED_WORDS:
+            self.older, self.words = self.words, {}
+        cut = [text.split(" ") if not _LONG_GAP.search(text) else [text] for text in texts]
+        new = set().union(*[own[1:] for own in cut]).difference(self.words)
+        recalled = {word: self.older[word] for word in new if word in self.older}
+        unknown = list(new.difference(recalled))
+        self.words |= recalled
+        self.words.update(zip(unknown, self._parted(unknown, " ")))
+        find, firsts = self.words.__getitem__, self._parted([own[0] for own in cut], "")
+        return [np.frombuffer(first + b"".join(map(find, own[1:])), "<u4") for first, own in zip(firsts, cut)]
+
+    def _parted(self, words: list[str], space: str) -> list[bytes]:
+        """Ids of words, each with ``space`` before it, put together from parts that are encoded once."""
+        parts, stems, signs = [], set(), self.signs
+        for word in words:
+            if "\n" not in word:
+                sign = word[-1:] if word[-2:-1].isalpha() and word[-1:] in signs else ""
+                stem = word[:len(word) - len(sign)]
+                stems.add(space + stem)
+                parts.append((space + stem, sign))
+                continue
+            lines = word.split("\n")
+            if not all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
+                lines = [word]
+            own = [space + lines[0]]
+            for line in lines[1:]:
+                own += ["\n", line]
+            stems.update(own)
+            parts.append(own)
+        known = {" " + stem: ids for stem in map(str.lstrip, stems) if (ids := self.words.get(stem))} if space else {}
+        unknown = list(stems.difference(known))
+        known |= signs | {"": b""} | dict(zip(unknown, self._ids(unknown)))
+        return [b"".join([known[part] for part in own]) for own in parts]
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        return [array("I", encoding.ids).tobytes()
+                for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
 def _encoder(tokenizer: str) -> WordEncoder:
