@@ -18,8 +18,9 @@ INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def decimal_text_to_double(text: Column) -> Column:
-    """Read decimal number text as double; anything else (N/A, NaN, words) is null."""
-    return F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
+    """Read decimal number text as double; anything else (N/A, words, numbers beyond range) is null."""
+    number = F.trim(text).try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def to_storage_scale(value: Column, precision: int, scale: int) -> Column:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 _STRING_TOKEN = r'"(?:[^"\\]|\\.)*+"'
 # A JSON number token.
 _NUMBER_TOKEN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# Texts that may hold a number beyond double range.
-_MAYBE_HUGE = r"[eE]\+?[0-9]{3}|[0-9]{300}"
+# Texts that may hold a number beyond double range: with a two-digit exponent it takes more than 200 digits.
+_MAYBE_HUGE = r"[eE]\+?[0-9]{3}|[0-9]{200}"
 
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"

@@ -66,14 +66,14 @@ def union_wide(lines: DataFrame, renames: dict[str, tuple[str, ...]] | None = No
     names = sorted(r["name"] for r in headers(lines).select(F.explode("header").alias("name")).distinct().collect())
     others = [n for n in names if n not in renamed and n != ""]
     h = bounded_broadcast(headers(lines).select(
-        "file_name", "year", F.map_from_arrays("header", F.sequence(F.lit(1), F.size("header"))).alias("_pos")))
+        "file_name", "year", "header"))
     r = records(lines).join(h, "file_name")
 
     def cell(names_: list[str]) -> "F.Column":
         out = F.lit(None).cast("string")
         for n in reversed(names_):
-            p = F.col("_pos")[n]
-            out = F.when(p.isNotNull(), F.try_element_at("fields", p)).otherwise(out)
+            p = F.array_position("header", n)  # the first, if a header repeats the name
+            out = F.when(p > 0, F.try_element_at("fields", p.cast("int"))).otherwise(out)
         return out
 
     typed = {"country": cell(list(renames["country"])),

@@ -39,4 +39,5 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
 def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> "F.Column":
     """A 96-bit fingerprint of all columns, to tell distinct rows apart cheaply."""
     cols = [F.col(c) for c in df.columns if c not in exclude]
+    cols += [c.isNull() for c in cols]  # the hashes skip nulls
     return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))

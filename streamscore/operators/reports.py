@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from streamscore.contract import DEFAULT_CONTRACT, STATUSES, VALID, Contract
@@ -31,12 +32,13 @@ def raw_event_view(tables: WarehouseTables) -> DataFrame:
     return tables.raw_columns(*RAW_COLUMNS)
 
 
-def prediction_details(tables: WarehouseTables) -> DataFrame:
-    """Facts joined to their raw event, country and date (18 columns).
+def prediction_details(tables: WarehouseTables, payload: bool = False) -> DataFrame:
+    """Facts joined to their raw event, country and date (17 columns, 18 with ``payload``).
 
     Facts lacking any of the three are left out; repeated raw rows match once.
     """
-    raw = tables.raw_columns("raw_event_id", "processing_status", "event_payload")
+    text = ["event_payload"] if payload else []  # asked for only where shown: it is most of the raw log
+    raw = tables.raw_columns("raw_event_id", "processing_status", *text)
     country = bounded_broadcast(tables.country.select("country_id", "country_name"))
     date = bounded_broadcast(tables.date.select("date_id", "full_date", F.col("year").alias("prediction_year")))
     joined = (tables.facts.join(raw, "raw_event_id")
@@ -45,7 +47,7 @@ def prediction_details(tables: WarehouseTables) -> DataFrame:
     return joined.select(
         "prediction_id", "raw_event_id", "country_name", "full_date", "prediction_year", "source_year",
         *FEATURES, *SCORES, F.col("prediction_timestamp").cast("timestamp_ntz").alias("prediction_timestamp"),
-        "processing_status", "event_payload")
+        "processing_status", *text)
 
 
 def predictions_detail(details: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -265,14 +267,39 @@ def latest_predictions(detail: DataFrame, n: int = 15) -> DataFrame:
 
 def trace_predictions(tables: WarehouseTables, n: int = 20) -> DataFrame:
     """The ``n`` newest facts by id with their original message text."""
-    raw = tables.raw_columns("raw_event_id", "event_payload_text")
-    return (tables.facts.join(raw, "raw_event_id")
-            .orderBy(F.desc("prediction_id")).limit(n)
+    newest = (tables.facts.join(tables.raw_columns("raw_event_id"), "raw_event_id", "left_semi")
+              .orderBy(F.desc("prediction_id")).limit(n))
+    texts = tables.raw_log.select("raw_event_id", "event_payload_text").join(
+        F.broadcast(newest.select("raw_event_id")), "raw_event_id", "left_semi").distinct()
+    return (newest.join(texts, "raw_event_id").orderBy(F.desc("prediction_id"))
             .select("prediction_id", "raw_event_id", "event_payload_text", *SCORES))
 
 
 # --- load checks -------------------------------------------------------------
 
+def retention_report(tables: WarehouseTables) -> DataFrame:
+    """Raw events and their UTF-8 text bytes per day of receipt and status."""
+    events = tables.raw_log.select(
+        "raw_event_id", F.to_date("received_at").alias("received_day"), "processing_status",
+        F.octet_length("event_payload_text").cast("bigint").alias("text_bytes")).distinct()
+    return events.groupBy("received_day", "processing_status").agg(
+        F.count(F.lit(1)).alias("total_events"), F.sum("text_bytes").alias("text_bytes"))
+
+
+def landing_gaps(tables: WarehouseTables) -> DataFrame:
+    """Runs of source offsets that never reached the landing table, per topic and partition.
+
+    A gap lies between two offsets that follow each other in the table; offsets outside its range are unknown.
+    Rows without a full position are left out.
+    """
+    source = ["kafka_topic", "kafka_partition"]
+    landed = tables.raw_log.select(*source, "kafka_offset").dropna().distinct()
+    ahead = F.lead("kafka_offset").over(W.partitionBy(*source).orderBy("kafka_offset"))
+    return (landed.withColumn("_next", ahead).where("_next > kafka_offset + 1")
+            .select(*source, (F.col("kafka_offset") + 1).alias("first_offset"), (F.col("_next") - 1).alias("last_offset"),
+                    (F.col("_next") - F.col("kafka_offset") - 1).alias("lost_messages")))
+
+
 def valid_without_prediction(tables: WarehouseTables) -> DataFrame:
     """VALID raw events that no fact references; expected to be zero."""
     valid = tables.raw_columns("raw_event_id", where=F.col("processing_status") == VALID)

@@ -12,14 +12,15 @@ Tables (each a Parquet folder below the warehouse root):
   no streaming state, late messages included;
 - ``topic_codes``: a small registry numbering the topics seen, used in ids.
 
-Every table is partitioned by ``batch_key`` and written with dynamic partition
-overwrite, so a retried batch replaces exactly what its earlier attempt wrote:
-writes are idempotent per batch. Tables are written in the order landing,
+Every table is partitioned by ``batch_key``. Landing, facts and outcomes are
+written with dynamic partition overwrite, so a retried batch replaces exactly
+what its earlier attempt wrote. Dimensions and topic codes only ever gain rows, so
+ids never change. Tables are written in the order landing,
 dimensions, facts, outcomes, so a VALID outcome always has its fact. The raw
 event log users see is landing left-joined to outcomes; a message landed
 without an outcome shows as RECEIVED.
 
-``raw_event_id`` packs (topic code from 1, partition, offset) into one bigint, so it
+``raw_event_id`` packs (code of the topic's partition, offset) into one bigint, so it
 is deterministic, unique per position and survives retries; ``prediction_id``
 equals it. New country and date ids continue after the highest existing id.
 """
@@ -37,7 +38,7 @@ from streamscore.functions.expressions import year_to_date
 from streamscore.operators.indexing import (checkpoint_location, dense_index, drop_checkpoint,
                                             literal_frame, reliable_checkpoint)
 from streamscore.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_broadcast
-from streamscore.operators.validate import reason_text, score_and_check, validate_events
+from streamscore.operators.validate import parse_events, reason_text, score_and_check, validate_events
 from streamscore.sources.legacy import WarehouseTables
 from streamscore.sources.messages import POSITION
 
@@ -77,14 +78,16 @@ SCHEMAS = {
         T.StructField("sum_actual", T.DecimalType(17, 3)), T.StructField("sum_predicted", T.DecimalType(17, 3)),
         T.StructField("sum_error", T.DecimalType(17, 3)), T.StructField(BATCH, T.StringType())]),
     "topic_codes": T.StructType([
-        T.StructField("topic", T.StringType()), T.StructField("topic_code", T.LongType()),
-        T.StructField(BATCH, T.StringType())]),
+        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+        T.StructField("topic_code", T.LongType()), T.StructField(BATCH, T.StringType())]),
 }
-PARTITIONS = {"fact_predictions": ["source_year", BATCH]}
+# Tables whose batch may have no rows. Each batch also writes a row of nulls there, which readers skip, so
+# that a retry without rows still replaces what an earlier attempt wrote.
+MAY_BE_EMPTY = ("fact_predictions", "minute_partials")
 
-# Bit layout of raw_event_id: 7 bits topic code, 16 bits partition, 40 bits offset.
-_TOPIC_SHIFT, _PARTITION_SHIFT = 56, 40
-_MAX_TOPICS, _MAX_PARTITION, _MAX_OFFSET = 1 << 7, 1 << 16, 1 << 40
+# raw_event_id: the code of a topic's partition above 40 bits of offset.
+_OFFSET_BITS = 40
+_MAX_CODE = 1 << (63 - _OFFSET_BITS)
 
 
 class Warehouse:
@@ -132,13 +135,23 @@ class Warehouse:
         return self.create()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return rows.where(F.col(SCHEMAS[name][0].name).isNotNull()) if name in MAY_BE_EMPTY else rows
 
     def write(self, df: DataFrame, name: str) -> None:
         """Replace the batch partitions present in ``df`` (dynamic partition overwrite)."""
-        cols = [f.name for f in SCHEMAS[name]]
-        (df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS.get(name, [BATCH])).parquet(self.path(name)))
+        (df.select(*SCHEMAS[name].names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(self.path(name)))
+
+    def replace_batch(self, df: DataFrame, name: str, key: str) -> None:
+        """Replace all rows of batch ``key``, also when ``df`` is empty."""
+        nothing = self.spark.range(1).select(*[F.lit(key if f.name == BATCH else None).cast(f.dataType).alias(f.name)
+                                               for f in SCHEMAS[name]])
+        self.write(df.select(*SCHEMAS[name].names).unionByName(nothing), name)
+
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows and keep all that are there."""
+        df.select(*SCHEMAS[name].names).write.mode("append").partitionBy(BATCH).parquet(self.path(name))
 
     def seed_dimensions(self, country: DataFrame, date: DataFrame, key: str = "seed") -> None:
         """Copy existing dimension rows (ids and creation times kept) into the warehouse."""
@@ -213,35 +226,27 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
 
 # --- batch steps -------------------------------------------------------------
 
-def _topic_codes(wh: Warehouse, batch: DataFrame, key: str) -> Column:
-    """Codes for the batch's topics, registering new topics after the known ones."""
-    known = {r["topic"]: r["topic_code"] for r in
-             wh.read("topic_codes").filter(F.col(BATCH) != key).select("topic", "topic_code").collect()}
-    topics = sorted(r["topic"] for r in batch.select("topic").distinct().collect())
-    new = [t for t in topics if t not in known]
-    # Codes start at 1, so packed ids are at least 2**56 and never meet sequential ids.
-    start = max(known.values(), default=0) + 1
-    registered = [(t, start + i, key) for i, t in enumerate(new)]
-    if registered:
-        wh.write(literal_frame(wh.spark, registered, "topic string, topic_code bigint, batch_key string"),
-                 "topic_codes")
-    codes = {**known, **{t: c for t, c, _ in registered}}
-    if codes and max(codes.values()) >= _MAX_TOPICS:
-        raise ValueError("too many topics for the raw_event_id layout")
-    return F.create_map(*[x for t, c in codes.items() for x in (F.lit(t), F.lit(c))]) \
-        if codes else F.create_map().cast("map<string,bigint>")
-
-
-def raw_event_id(codes: Column) -> Column:
-    """(topic code << 56) | (partition << 40) | offset; fails loudly outside the layout."""
-    code = codes[F.col("topic")].cast("bigint")
-    partition = F.col("partition").cast("bigint")
+def with_raw_event_ids(wh: Warehouse, messages: DataFrame, key: str) -> DataFrame:
+    """Add ``raw_event_id``, registering topic partitions not met before after the known ones.
+
+    The registry has one row per partition of a topic, so it is as small as the broker's own metadata.
+    """
+    source = ["topic", "partition"]
+    known = wh.read("topic_codes")
+    new = (messages.select(*source).distinct()
+           .join(known.select(*source), source, "left_anti").orderBy(*source).collect())
+    if new:
+        # Codes start high enough that packed ids never meet sequential ones.
+        top = known.agg(F.max("topic_code")).first()[0] or 1 << 16
+        if top + len(new) >= _MAX_CODE:
+            raise ValueError("too many topic partitions for the raw_event_id layout")
+        rows = [(r["topic"], r["partition"], top + 1 + i, key) for i, r in enumerate(new)]
+        wh.append(literal_frame(wh.spark, rows, SCHEMAS["topic_codes"]), "topic_codes")
     offset = F.col("offset").cast("bigint")
-    in_range = (partition.between(0, _MAX_PARTITION - 1) & offset.between(0, _MAX_OFFSET - 1)
-                & code.isNotNull())
-    packed = F.shiftleft(code, _TOPIC_SHIFT) + F.shiftleft(partition, _PARTITION_SHIFT) + offset
-    return F.when(in_range, packed).otherwise(
-        F.raise_error(F.lit("message position outside the raw_event_id layout")).cast("bigint"))
+    packed = F.when(offset.between(0, (1 << _OFFSET_BITS) - 1), F.shiftleft("topic_code", _OFFSET_BITS) + offset)
+    refused = F.raise_error(F.lit("message offset outside the raw_event_id layout")).cast("bigint")
+    codes = bounded_broadcast(wh.read("topic_codes").select(*source, "topic_code"))
+    return messages.join(codes, source).withColumn("raw_event_id", F.coalesce(packed, refused)).drop("topic_code")
 
 
 def _new_positions(wh: Warehouse, messages: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -294,46 +299,40 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
     ``land_only`` stops after the landing write, leaving the messages RECEIVED
     (what a crash between landing and outcome leaves behind).
     """
-    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
-    now_col = F.lit(now).cast("timestamp")
-    distinct = messages.distinct()
-    fresh = _new_positions(wh, messages, distinct, key)
-    codes = _topic_codes(wh, messages, key)
-    validated = validate_events(fresh.withColumn("raw_event_id", raw_event_id(codes)), contract)
-    if prepare is not None:
-        validated = prepare(validated)
-    scored = score_and_check(validated, prediction, contract)
-    # Stage the slimmed batch as a Parquet table in the shared checkpoint
-    # folder: it cuts the lineage to the landing table this batch is about to
-    # write, survives lost executors, and is read four times without recompute.
-    checked = scored.select(
-        "raw_event_id", *POSITION, "timestamp",
-        F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("event_payload_text"),
-        F.when(F.col("parsed"), F.to_json("doc")).alias("event_payload"),
-        "processing_status", "error_field", contract.country, contract.year,
-        *[f"stored_{f}" for f in contract.features], "actual_score", "predicted_score", "prediction_error",
-    )
-    checked = reliable_checkpoint(checked, "batch-stage")
-    # 1. landing, before any outcome
-    wh.write(checked.select(
+    now = now or datetime.now(timezone.utc)
+    now_col = F.lit(now if now.tzinfo else now.replace(tzinfo=timezone.utc)).cast("timestamp")
+    fresh = _new_positions(wh, messages, messages.distinct(), key)
+    # Staged as Parquet in the shared checkpoint folder: this cuts the lineage to the landing table that the batch is
+    # about to write and survives lost executors.
+    fresh = reliable_checkpoint(with_raw_event_ids(wh, fresh, key), "batch-messages")
+    # 1. landing, before anything that can fail on a message
+    wh.write(parse_events(fresh).select(
         "raw_event_id", F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("message_timestamp"),
-        "event_payload_text", "event_payload", now_col.alias("received_at"), F.lit(key).alias(BATCH)),
-        "raw_landing")
+        F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("event_payload_text"),
+        F.when(F.col("parsed"), F.to_json("doc")).alias("event_payload"),
+        now_col.alias("received_at"), F.lit(key).alias(BATCH)), "raw_landing")
     if land_only:
-        drop_checkpoint(wh.spark, checkpoint_location(checked))
+        drop_checkpoint(wh.spark, checkpoint_location(fresh))
         return
+    validated = validate_events(fresh, contract)
+    if prepare is not None:
+        validated = prepare(validated)
+    checked = reliable_checkpoint(score_and_check(validated, prediction, contract).select(
+        "raw_event_id", "timestamp", "processing_status", "error_field", contract.country, contract.year,
+        *[f"stored_{f}" for f in contract.features], "actual_score", "predicted_score", "prediction_error"),
+        "batch-stage")
     valid = checked.filter(F.col("processing_status") == VALID)
     # 2. dimensions from accepted facts only
-    countries = wh.read("dim_country").filter(F.col(BATCH) != key)
+    countries = wh.read("dim_country")
     new_countries = _new_dimension_rows(valid, countries, contract.country, "country_id", "country_name",
                                         now_col)
-    wh.write(new_countries.withColumn(BATCH, F.lit(key)), "dim_country")
+    wh.append(new_countries.withColumn(BATCH, F.lit(key)), "dim_country")
     drop_checkpoint(wh.spark, checkpoint_location(new_countries))
-    dates = wh.read("dim_date").filter(F.col(BATCH) != key)
+    dates = wh.read("dim_date")
     new_years = _new_dimension_rows(valid, dates, contract.year, "date_id", "year", now_col)
     date_cols = year_to_date(F.col("year"))
-    wh.write(new_years.select("date_id", *[date_cols[c].alias(c) for c in
+    wh.append(new_years.select("date_id", *[date_cols[c].alias(c) for c in
                                            ("full_date", "year", "month", "day", "quarter", "month_name")],
                               "created_at", F.lit(key).alias(BATCH)), "dim_date")
     drop_checkpoint(wh.spark, checkpoint_location(new_years))
@@ -342,23 +341,25 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
     date_ids = bounded_broadcast(wh.read("dim_date").select("date_id", F.col("year").alias("_year")))
     facts = (valid.join(country_ids, valid[contract.country] == country_ids["country_name"])
              .join(date_ids, valid[contract.year] == date_ids["_year"]))
-    wh.write(facts.select(
+    wh.replace_batch(facts.select(
         F.col("raw_event_id").alias("prediction_id"), "raw_event_id", "country_id", "date_id",
         *[F.col(f"stored_{f}").alias(f) for f in contract.features],
         "actual_score", "predicted_score", "prediction_error", now_col.alias("prediction_timestamp"),
-        F.col(contract.year).alias("source_year"), F.lit(key).alias(BATCH)), "fact_predictions")
-    wh.write(valid.groupBy(F.date_trunc("minute", F.col("timestamp")).alias("window_start")).agg(
+        F.col(contract.year).alias("source_year"), F.lit(key).alias(BATCH)), "fact_predictions", key)
+    wh.replace_batch(valid.groupBy(F.date_trunc("minute", F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("total_predictions"),
         F.sum("actual_score").cast("decimal(17,3)").alias("sum_actual"),
         F.sum("predicted_score").cast("decimal(17,3)").alias("sum_predicted"),
         F.sum("prediction_error").cast("decimal(17,3)").alias("sum_error")).withColumn(BATCH, F.lit(key)),
-        "minute_partials")
+        "minute_partials", key)
     # 4. outcomes last: VALID only once its fact exists
+    done = F.lit(datetime.now(timezone.utc)).cast("timestamp")
     wh.write(checked.select(
         "raw_event_id", "processing_status", "error_field",
         reason_text(F.col("processing_status"), F.col("error_field")).alias("error_message"),
-        now_col.alias("processed_at"), F.lit(key).alias(BATCH)), "raw_outcomes")
-    drop_checkpoint(wh.spark, checkpoint_location(checked))
+        done.alias("processed_at"), F.lit(key).alias(BATCH)), "raw_outcomes")
+    for stage in (checked, fresh):
+        drop_checkpoint(wh.spark, checkpoint_location(stage))
 
 
 def scored_messages(wh: Warehouse) -> DataFrame:

@@ -12,6 +12,8 @@ the long status expression into the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,14 +129,20 @@ def rank_countries(scored: DataFrame) -> DataFrame:
 # --- warehouse loads ---------------------------------------------------------
 
 def load_warehouse(spark: SparkSession, base: str, model_id: int = 1, seed: bool = True,
-                   root: str | None = None) -> Warehouse:
-    """Load every message of the log into a new warehouse in one batch."""
+                   root: str | None = None, key: str | None = None, land_only: bool = False) -> Warehouse:
+    """Load every message of the log in one batch, into a new warehouse or the one at ``root``.
+
+    The batch key defaults to one derived from the log's files: loading the same files again replaces their batch,
+    loading others adds to it.
+    """
     ensure_settings(spark)
     wh = Warehouse(spark, root or new_work_dir(spark, "warehouse")).create()
     if seed:
         wh.seed_dimensions(read_table(spark, base, "country_dim"), read_table(spark, base, "date_dim"))
     weights = load_weights(read_table(spark, base, "score_models"), model_id)
-    process_batch(wh, read_messages(spark, base), "batch-0", weights.prediction(), C)
+    files = "\n".join(sorted(read_table(spark, base, "event_messages").inputFiles()))
+    process_batch(wh, read_messages(spark, base), key or f"load-{hashlib.sha256(files.encode()).hexdigest()[:16]}",
+                  weights.prediction(), C, land_only=land_only)
     return wh
 
 
@@ -145,7 +153,7 @@ def score_events_batch(spark: SparkSession, base: str, model_id: int = 1) -> Dat
 
 def land_raw_events(spark: SparkSession, base: str) -> DataFrame:
     """Every position landed verbatim with its id, before validation."""
-    wh = load_warehouse(spark, base)
+    wh = load_warehouse(spark, base, land_only=True)
     return wh.read("raw_landing").select(
         "raw_event_id", "kafka_topic", "kafka_partition", "kafka_offset", "event_payload_text",
         F.col("event_payload").isNotNull().alias("has_payload"), F.lit("RECEIVED").alias("processing_status"),

@@ -14,13 +14,16 @@ from streamscore.streaming import scoring as S
 C = DEFAULT_CONTRACT
 
 
-def message_stream(spark: SparkSession, base: str, name: str = "event_messages",
+def message_stream(spark: SparkSession, base: str, name: str = "event_messages.parque[t]",
                    files_per_trigger: int | None = None) -> DataFrame:
-    """The message table(s) ``<base>/<name>*`` read as a file stream with the envelope schema."""
+    """The message table ``<base>/<name>`` read as a file stream with the envelope schema.
+
+    ``name`` is a pattern, since a stream reads a single file only by pattern; the default matches one table exactly.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("basePath", base)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(f"{base.rstrip('/')}/{name}*")
+    return reader.parquet(f"{base.rstrip('/')}/{name}")
 
 
 def drain(query) -> None:

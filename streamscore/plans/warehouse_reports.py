@@ -28,7 +28,7 @@ def raw_event_view(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prediction_details(spark: SparkSession, base: str) -> DataFrame:
-    return R.prediction_details(_tables(spark, base))
+    return R.prediction_details(_tables(spark, base), payload=True)
 
 
 def predictions_detail(spark: SparkSession, base: str) -> DataFrame:
@@ -174,3 +174,11 @@ def processing_latency(spark: SparkSession, base: str) -> DataFrame:
 def country_year_scores(spark: SparkSession, base: str) -> DataFrame:
     """Per country and survey year of detailed facts: count, 4-place means and signed bias."""
     return R.country_year_scores(R.prediction_details(_tables(spark, base)))
+
+
+def retention_report(spark: SparkSession, base: str) -> DataFrame:
+    return R.retention_report(_tables(spark, base))
+
+
+def landing_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return R.landing_gaps(_tables(spark, base))
