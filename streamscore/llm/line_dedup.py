@@ -139,7 +139,8 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 50) -> DataFr
                 [batch["doc_id"], pa.array(texts, pa.binary()), pa.array(counts, pa.int64()), pa.array(gone, pa.int64())],
                 ["doc_id", "text", "n_lines", "n_removed"])
 
-    return (keyed.join(removed, ["doc", "text_key"], "left")
+    # The list of repeated lines grows with the corpus, so it is never broadcast.
+    return (keyed.join(removed.hint("merge"), ["doc", "text_key"], "left")
             .select("doc_id", F.col("text").cast("binary").alias("text"), "places")
             .mapInArrow(rebuilt, "doc_id long, text binary, n_lines long, n_removed long")
             .withColumn("text", F.col("text").cast("string")))
