@@ -99,10 +99,11 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13,
             same, lambda s: F.sequence(a["shift"] + s, a["shift"] + s + width - 1))).alias("hit"))
 
     matched = F.filter(F.transform("aligned", occurrences), lambda m: F.size(m["hit"]) > 0)
-    judged = (documents.join(staged(found, "alignments"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    # Written before it is used: a filter on the result would otherwise be pushed below and cut texts anew per phrase.
+    judged = staged(documents.join(staged(found, "alignments"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
               .select("doc_id", benchmark_words(text_of()).alias("words"), "aligned")
               .select("doc_id", F.size("words").cast("long").alias("n_words"),
-                      F.when(F.col("aligned").isNotNull(), matched).alias("matched")))
+                      F.when(F.col("aligned").isNotNull(), matched).alias("matched")), "judged-documents")
     hit = F.size(F.array_distinct(F.flatten(F.transform("matched", lambda m: m["hit"]))))
     named = F.array_sort(F.array_distinct(F.filter(F.transform("matched", lambda m: m["item_id"]),
                                                    lambda i: i.isNotNull())))
