@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamscore.contract import DEFAULT_CONTRACT
+from streamscore.operators.joins import bounded_broadcast
 from streamscore.operators.validate import linear_prediction
 
-# A score-model table is small parameter data; refuse to inline more models than this.
-MAX_MODELS = 1000
-
 
 @dataclass(frozen=True)
 class LinearWeights:
@@ -42,24 +40,24 @@ def load_weights(models: DataFrame, model_id: int = 1) -> LinearWeights:
     return _weights(rows[0])
 
 
-def load_all_weights(models: DataFrame) -> list[LinearWeights]:
-    """Every model's parameters, in model id order."""
-    rows = models.select("model_id", "features", "coefficients", "intercept").orderBy("model_id") \
-        .take(MAX_MODELS + 1)
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models; score them in groups")
-    return [_weights(r) for r in rows]
-
-
-def score_linear(observations: DataFrame, weights: list[LinearWeights]) -> DataFrame:
+def score_linear(observations: DataFrame, models: DataFrame) -> DataFrame:
     """One row per observation and model with ``model_id`` and ``prediction``.
 
-    The per-model predictions are computed in one projection and exploded, so
-    the observations are scanned once whatever the number of models.
+    Each model's terms are added left to right in its own order, features matched by name. The job fails on a model that
+    names an unknown feature or has features without coefficients.
     """
-    preds = F.array(*[F.struct(F.lit(w.model_id).cast("bigint").alias("model_id"),
-                               w.prediction().alias("prediction")) for w in weights])
-    return observations.select("*", F.inline(preds))
+    numbers = [name for name, kind in observations.dtypes if kind == "double"]
+    usable = (F.size("features") == F.size("coefficients")) & F.forall("features", lambda f: f.isin(numbers))
+    refused = F.raise_error(F.concat(F.lit("unusable features or coefficients in model "), F.col("model_id")))
+    weights = models.select(F.col("model_id").cast("bigint").alias("model_id"),
+                            F.col("intercept").cast("double").alias("_intercept"),
+                            F.when(usable, F.arrays_zip("features", "coefficients")).otherwise(refused).alias("_terms"))
+    values = F.create_map(*[part for name in numbers for part in (F.lit(name), F.col(name))])
+    # Every pair of observation and model is a row of the result.
+    return (observations.withColumn("_values", values).crossJoin(bounded_broadcast(weights))
+            .withColumn("prediction", F.aggregate("_terms", F.col("_intercept"), lambda total, term: total
+                                                  + term["coefficients"] * F.element_at("_values", term["features"])))
+            .drop("_values", "_intercept", "_terms"))
 
 
 def regression_metrics(scored: DataFrame, label: str = DEFAULT_CONTRACT.target, prediction: str = "prediction",

@@ -7,9 +7,9 @@ Tables (each a Parquet folder below the warehouse root):
 - ``raw_outcomes``: the final status, failing field, reason and time per message;
 - ``dim_country`` / ``dim_date``: dimension rows, created from accepted facts only;
 - ``fact_predictions``: one scored row per VALID message, partitioned by source year;
-- ``minute_partials``: per batch, counts and exact score sums of its new facts per
-  minute of message time; summed over batches they give the live trend with
-  no streaming state, late messages included;
+- ``live_partials``: per batch, counts and exact score sums of its new messages per
+  status, country and minute of message time; summed over batches they give the live
+  tables with no streaming state, late messages included;
 - ``topic_codes``: a small registry numbering the topics seen, used in ids.
 
 Every table is partitioned by ``batch_key``. Landing, facts and outcomes are
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamscore.contract import DEFAULT_CONTRACT, RECEIVED, VALID, Contract
-from streamscore.functions.expressions import year_to_date
+from streamscore.functions.expressions import percentage, year_to_date
 from streamscore.operators.indexing import (checkpoint_location, dense_index, drop_checkpoint,
                                             literal_frame, reliable_checkpoint)
 from streamscore.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_broadcast
@@ -73,8 +73,9 @@ SCHEMAS = {
         T.StructField("actual_score", DEC_S), T.StructField("predicted_score", DEC_S),
         T.StructField("prediction_error", DEC_S), T.StructField("prediction_timestamp", T.TimestampType()),
         T.StructField("source_year", T.IntegerType()), T.StructField(BATCH, T.StringType())]),
-    "minute_partials": T.StructType([
-        T.StructField("window_start", T.TimestampType()), T.StructField("total_predictions", T.LongType()),
+    "live_partials": T.StructType([
+        T.StructField("processing_status", T.StringType()), T.StructField("country_name", T.StringType()),
+        T.StructField("window_start", T.TimestampType()), T.StructField("events", T.LongType()),
         T.StructField("sum_actual", T.DecimalType(17, 3)), T.StructField("sum_predicted", T.DecimalType(17, 3)),
         T.StructField("sum_error", T.DecimalType(17, 3)), T.StructField(BATCH, T.StringType())]),
     "topic_codes": T.StructType([
@@ -83,7 +84,7 @@ SCHEMAS = {
 }
 # Tables whose batch may have no rows. Each batch also writes a row of nulls there, which readers skip, so
 # that a retry without rows still replaces what an earlier attempt wrote.
-MAY_BE_EMPTY = ("fact_predictions", "minute_partials")
+MAY_BE_EMPTY = ("fact_predictions", "live_partials")
 
 # raw_event_id: the code of a topic's partition above 40 bits of offset.
 _OFFSET_BITS = 40
@@ -346,12 +347,14 @@ def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Colu
         *[F.col(f"stored_{f}").alias(f) for f in contract.features],
         "actual_score", "predicted_score", "prediction_error", now_col.alias("prediction_timestamp"),
         F.col(contract.year).alias("source_year"), F.lit(key).alias(BATCH)), "fact_predictions", key)
-    wh.replace_batch(valid.groupBy(F.date_trunc("minute", F.col("timestamp")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("total_predictions"),
-        F.sum("actual_score").cast("decimal(17,3)").alias("sum_actual"),
-        F.sum("predicted_score").cast("decimal(17,3)").alias("sum_predicted"),
-        F.sum("prediction_error").cast("decimal(17,3)").alias("sum_error")).withColumn(BATCH, F.lit(key)),
-        "minute_partials", key)
+    accepted = F.col("processing_status") == VALID
+    wh.replace_batch(checked.groupBy(
+        "processing_status", F.when(accepted, F.col(contract.country)).alias("country_name"),
+        F.date_trunc("minute", F.col("timestamp")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.sum(F.when(accepted, F.col(c))).cast("decimal(17,3)").alias(name) for c, name in (
+            ("actual_score", "sum_actual"), ("predicted_score", "sum_predicted"), ("prediction_error", "sum_error"))])
+        .withColumn(BATCH, F.lit(key)), "live_partials", key)
     # 4. outcomes last: VALID only once its fact exists
     done = F.lit(datetime.now(timezone.utc)).cast("timestamp")
     wh.write(checked.select(
@@ -379,17 +382,37 @@ def scored_messages(wh: Warehouse) -> DataFrame:
         "prediction_error")
 
 
-def live_trend(wh: Warehouse) -> DataFrame:
-    """Per minute of message time: facts and three 4-place means, from the per-batch partial sums."""
-    parts = wh.read("minute_partials").groupBy("window_start").agg(
-        F.sum("total_predictions").alias("total_predictions"), F.sum("sum_actual").alias("a"),
-        F.sum("sum_predicted").alias("p"), F.sum("sum_error").alias("e"))
+def _live_means(wh: Warehouse, by: str) -> DataFrame:
+    """Facts and their three 4-place means per ``by``, from the per-batch partial sums."""
+    sums = wh.read("live_partials").where(F.col("processing_status") == VALID).groupBy(by).agg(
+        F.sum("events").alias("total_predictions"), *[F.sum(c).alias(c) for c in ("sum_actual", "sum_predicted", "sum_error")])
 
     def mean(c: str) -> Column:
         return F.round(F.try_divide(F.col(c).cast("decimal(17,3)"),
                                     F.col("total_predictions").cast("decimal(20,0)")), 4).cast("double")
 
-    return parts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
-                        "total_predictions", mean("a").alias("avg_actual_score"),
-                        mean("p").alias("avg_predicted_score"), mean("e").alias("avg_prediction_error")) \
-        .orderBy("window_start")
+    return sums.select(by, "total_predictions", mean("sum_actual").alias("avg_actual_score"),
+                       mean("sum_predicted").alias("avg_predicted_score"), mean("sum_error").alias("avg_prediction_error"))
+
+
+def live_trend(wh: Warehouse) -> DataFrame:
+    """Facts and mean scores per minute of message time."""
+    means = _live_means(wh, "window_start").where("window_start is not null")
+    return means.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+                        *means.columns[1:]).orderBy("window_start")
+
+
+def live_country_ranking(wh: Warehouse) -> DataFrame:
+    """Countries by number of facts, then mean error, then name."""
+    return _live_means(wh, "country_name").orderBy(
+        F.desc("total_predictions"), F.desc("avg_prediction_error"), "country_name")
+
+
+def live_event_quality(wh: Warehouse) -> DataFrame:
+    """Messages per final status and their share of all."""
+    counts = wh.read("live_partials").groupBy("processing_status").agg(F.sum("events").alias("total_events"))
+    total = counts.agg(F.sum("total_events").alias("_all"))
+    return (counts.crossJoin(F.broadcast(total))
+            .select("processing_status", "total_events",
+                    percentage(F.col("total_events"), F.col("_all")).alias("percentage"))
+            .orderBy(F.desc("total_events"), "processing_status"))

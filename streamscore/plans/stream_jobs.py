@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamscore.contract import DEFAULT_CONTRACT
 from streamscore.operators.scoring import load_weights
-from streamscore.operators.warehouse import Warehouse, scored_messages
+from streamscore.operators.warehouse import Warehouse, live_country_ranking as country_ranking
+from streamscore.operators.warehouse import live_event_quality as event_quality, live_trend, scored_messages
 from streamscore.session import ensure_settings, new_work_dir
 from streamscore.sources.tables import MESSAGE_SCHEMA, read_table
 from streamscore.streaming import scoring as S
@@ -54,21 +56,27 @@ def backfill_drain(spark: SparkSession, base: str, model_id: int = 1) -> DataFra
     return wh.counts()
 
 
-def live_prediction_trend(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
-    """Per-minute counts and means of VALID scores on message time, kept by a stream."""
+def _live(spark: SparkSession, base: str, model_id: int, name: str, report) -> DataFrame:
+    """The live table ``name`` as the drained scoring stream left it."""
     ensure_settings(spark)
-    work = new_work_dir(spark, "live-trend")
+    wh = Warehouse(spark, new_work_dir(spark, "live")).create()
     weights = load_weights(read_table(spark, base, "score_models"), model_id)
-    drain(S.live_prediction_trend(message_stream(spark, base), weights.prediction(), f"{work}/table",
-                                  f"{work}/checkpoint", C))
-    return S.read_trend(spark, f"{work}/table")
+    drain(S.run_scoring_stream(message_stream(spark, base), wh, weights.prediction(), C, live={name: report}))
+    return spark.read.parquet(S.live_table(wh, name))
+
+
+def live_prediction_trend(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
+    """Per-minute counts and means of VALID scores on message time, renewed with every micro-batch."""
+    return _live(spark, base, model_id, "prediction_trend", live_trend).orderBy("window_start")
 
 
 def live_event_quality(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
-    """Status counts and shares of all positions, kept by a stream."""
-    ensure_settings(spark)
-    work = new_work_dir(spark, "live-quality")
-    weights = load_weights(read_table(spark, base, "score_models"), model_id)
-    drain(S.live_event_quality(message_stream(spark, base), weights.prediction(), f"{work}/table",
-                               f"{work}/checkpoint", C))
-    return S.read_quality(spark, f"{work}/table")
+    """Status counts and shares of all positions, renewed with every micro-batch."""
+    return _live(spark, base, model_id, "event_quality", event_quality).orderBy(
+        F.desc("total_events"), "processing_status")
+
+
+def live_country_ranking(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
+    """Countries by scored messages and mean error, renewed with every micro-batch."""
+    return _live(spark, base, model_id, "country_ranking", country_ranking).orderBy(
+        F.desc("total_predictions"), F.desc("avg_prediction_error"), "country_name")

@@ -6,11 +6,14 @@ The folder holds ``raw_event_log``, ``country_dim``, ``date_dim`` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamscore.contract import HIGH_BAND
 from streamscore.operators import reports as R
-from streamscore.session import ensure_settings
+from streamscore.session import ensure_settings, new_work_dir
 from streamscore.sources.legacy import read_legacy
 
 
@@ -132,7 +135,6 @@ def latest_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql import functions as F
     not_valid = F.col("processing_status").isNull() | (F.col("processing_status") != "VALID")
     return R.rejected_events(_tables(spark, base).raw_columns(
         "raw_event_id", "processing_status", "error_message", "received_at", "event_payload_text", where=not_valid))
@@ -154,15 +156,17 @@ def table_counts(spark: SparkSession, base: str) -> DataFrame:
     return R.table_counts(_tables(spark, base))
 
 
-def dashboard_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Row counts of the six report datasets, built together from one set of tables."""
-    from pyspark.sql import functions as F
-    datasets = R.dashboard_tables(_tables(spark, base))
-    out = None
-    for name, df in datasets.items():
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+def dashboard_tables(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write the six report datasets as Parquet, each in report order; returns where each lies and its rows."""
+    tables = _tables(spark, base)
+    out = output or new_work_dir(spark, "dashboard")
+    written = []
+    for name, rows in R.dashboard_tables(tables).items():
+        path = f"{out}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        written.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                       .select(F.lit(name).alias("dataset"), F.lit(path).alias("location"), "rows"))
+    return reduce(DataFrame.unionByName, written)
 
 
 def processing_latency(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The scoring stream and its live report tables.
+"""The scoring stream and the live report tables it keeps.
 
 ``run_scoring_stream`` feeds every micro-batch to the warehouse loader through
 ``foreachBatch``. The source's progress lives in the checkpoint; each batch
@@ -8,32 +8,25 @@ dynamic partition overwrite, so a batch re-run after a crash replaces what the
 failed attempt wrote. A malformed or rejected message only changes its own
 status; it never fails the batch.
 
-The live tables are stateful streaming aggregations: positions are made
-distinct with streaming deduplication (a position re-delivered in a later
-micro-batch counts once), then grouped by status or by one-minute windows of
-the message time. No watermark is set, so late messages, even days late, still
-count; the state (distinct positions and per-group sums) is kept in the
-checkpoint's state store. Where that state would grow too large, the scoring
-stream's own per-minute partial sums (``warehouse.live_trend``) give the same
-table without streaming state.
+Live tables are renewed after every micro-batch from the partial sums that each
+batch leaves in the warehouse. The loader counts a re-delivered position once, and
+late messages count in their own minute, so the stream keeps no aggregation state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import hashlib
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from streamscore.contract import DEFAULT_CONTRACT, VALID, Contract
-from streamscore.functions.expressions import percentage
-from streamscore.operators.validate import score_and_check, validate_events
+from streamscore.contract import DEFAULT_CONTRACT, Contract
 from streamscore.operators.warehouse import Warehouse, process_batch
-from streamscore.sources.messages import POSITION
 
 
 def run_id_for(checkpoint: str) -> str:
     """A short stable id for a checkpoint folder."""
-    import hashlib
     return "r" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
 
 
@@ -41,16 +34,25 @@ def batch_key(run_id: str, batch_id: int) -> str:
     return f"{run_id}-{batch_id:010d}"
 
 
+def live_table(wh: Warehouse, name: str) -> str:
+    return wh.path(f"live/{name}")
+
+
 def run_scoring_stream(messages: DataFrame, wh: Warehouse, prediction: Column,
                        contract: Contract = DEFAULT_CONTRACT, checkpoint: str | None = None,
                        available_now: bool = True, processing_interval: str | None = None,
-                       prepare=None) -> StreamingQuery:
-    """Start the land-validate-score-load stream over a message stream."""
+                       prepare=None, live: dict[str, Callable[[Warehouse], DataFrame]] | None = None) -> StreamingQuery:
+    """Start the land-validate-score-load stream over a message stream.
+
+    ``live`` names report tables to write anew after each micro-batch; ``live_table`` says where they lie.
+    """
     checkpoint = checkpoint or wh.checkpoint_path("scoring")
     run_id = run_id_for(checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         process_batch(wh, batch, batch_key(run_id, batch_id), prediction, contract, prepare=prepare)
+        for name, report in (live or {}).items():
+            report(wh).write.mode("overwrite").parquet(live_table(wh, name))
 
     writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     if available_now:
@@ -58,68 +60,3 @@ def run_scoring_stream(messages: DataFrame, wh: Warehouse, prediction: Column,
     elif processing_interval:
         writer = writer.trigger(processingTime=processing_interval)
     return writer.start()
-
-
-def _scored_positions(messages: DataFrame, prediction: Column, contract: Contract) -> DataFrame:
-    checked = score_and_check(validate_events(messages, contract), prediction, contract)
-    return checked.select(*POSITION, "timestamp", "processing_status", "actual_score", "predicted_score",
-                          "prediction_error").dropDuplicates(POSITION)
-
-
-def live_prediction_trend(messages: DataFrame, prediction: Column, sink: str, checkpoint: str,
-                          contract: Contract = DEFAULT_CONTRACT, available_now: bool = True) -> StreamingQuery:
-    """Keep per-minute counts and exact sums of VALID scores current in ``sink``.
-
-    Sums are kept as decimals; ``read_trend`` turns them into 4-place means.
-    """
-    valid = _scored_positions(messages, prediction, contract).filter(F.col("processing_status") == VALID)
-    windows = valid.groupBy(F.window(F.col("timestamp"), "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("total_predictions"),
-        F.sum(F.col("actual_score").cast("decimal(17,3)")).alias("sum_actual"),
-        F.sum(F.col("predicted_score").cast("decimal(17,3)")).alias("sum_predicted"),
-        F.sum(F.col("prediction_error").cast("decimal(17,3)")).alias("sum_error"))
-    out = windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "total_predictions", "sum_actual", "sum_predicted", "sum_error")
-    return _complete_to_parquet(out, sink, checkpoint, available_now)
-
-
-def read_trend(spark: SparkSession, sink: str) -> DataFrame:
-    """The live trend table with the three means rounded once to four places."""
-    t = spark.read.parquet(sink)
-
-    def mean(c: str) -> Column:
-        return F.round(F.try_divide(F.col(c).cast("decimal(17,3)"),
-                                    F.col("total_predictions").cast("decimal(20,0)")), 4).cast("double")
-
-    return t.select("window_start", "window_end", "total_predictions",
-                    mean("sum_actual").alias("avg_actual_score"), mean("sum_predicted").alias("avg_predicted_score"),
-                    mean("sum_error").alias("avg_prediction_error")).orderBy("window_start")
-
-
-def live_event_quality(messages: DataFrame, prediction: Column, sink: str, checkpoint: str,
-                       contract: Contract = DEFAULT_CONTRACT, available_now: bool = True) -> StreamingQuery:
-    """Keep the count of distinct positions per final status current in ``sink``."""
-    counts = _scored_positions(messages, prediction, contract).groupBy("processing_status") \
-        .agg(F.count(F.lit(1)).alias("total_events"))
-    return _complete_to_parquet(counts, sink, checkpoint, available_now)
-
-
-def read_quality(spark: SparkSession, sink: str) -> DataFrame:
-    """Status counts with their share of all positions."""
-    counts = spark.read.parquet(sink)
-    total = counts.agg(F.sum("total_events").alias("_all"), F.lit(0).alias("_k"))
-    return (counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-            .select("processing_status", "total_events",
-                    percentage(F.col("total_events"), F.col("_all")).alias("percentage"))
-            .orderBy(F.desc("total_events"), "processing_status"))
-
-
-def _complete_to_parquet(result: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Complete-mode output: each micro-batch replaces the small result table."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

@@ -1,10 +1,10 @@
 """Live stream tables and store jobs checked against batch computations."""
 
 from collections import defaultdict
-from datetime import timezone
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from test_event_jobs import _checked
 from streamscore.operators.mirror import STORE_TABLES
@@ -30,15 +30,12 @@ def test_live_trend_and_quality(spark, data_dir):
         status, _, stored = _checked(m["value"])
         statuses[status] += 1
         if status == "VALID":
-            ts = m["timestamp"].astimezone(timezone.utc).replace(second=0, microsecond=0, tzinfo=None)
-            minutes[ts].append(stored[1:])
-    trend = stream_jobs.live_prediction_trend(spark, base).collect()
-    got = {r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start:
-           (r.total_predictions, r.avg_actual_score, r.avg_predicted_score, r.avg_prediction_error) for r in trend}
+            minutes[int(m["timestamp"].timestamp()) // 60 * 60].append(stored[1:])
+    trend = stream_jobs.live_prediction_trend(spark, base).withColumn("at", F.unix_timestamp("window_start"))
+    got = {r.at: (r.total_predictions, r.avg_actual_score, r.avg_predicted_score, r.avg_prediction_error) for r in trend.collect()}
     want = {k: (len(v), _mean4([a for a, _, _ in v]), _mean4([p for _, p, _ in v]), _mean4([e for _, _, e in v]))
             for k, v in minutes.items()}
-    assert len(got) == len(want)
-    assert sorted(got.values()) == sorted(want.values())
+    assert got == want
     quality = {r.processing_status: r.total_events for r in stream_jobs.live_event_quality(spark, base).collect()}
     assert quality == dict(statuses)
 
@@ -70,12 +67,23 @@ def test_mirror_round_trip(spark, data_dir):
         assert source.select(*copy.columns).exceptAll(copy).count() == 0
 
 
-def test_trend_from_warehouse_partials(spark, data_dir):
-    from streamscore.operators.warehouse import Warehouse, live_trend
+def test_live_ranking_counts_positions_once_over_micro_batches(spark, data_dir):
+    from streamscore.operators.scoring import load_weights
+    from streamscore.operators.warehouse import Warehouse, live_country_ranking
+    from streamscore.plans.event_jobs import country_error_ranking_from_events
     from streamscore.session import new_work_dir
+    from streamscore.sources.messages import read_messages
+    from streamscore.sources.tables import read_table
+    from streamscore.streaming.scoring import live_table, run_scoring_stream
     base = str(data_dir / "sf0.001")
-    root = new_work_dir(spark, "test-partials")
-    stream_jobs.scoring_stream(spark, base, root=root, seed=False).count()
-    from_partials = sorted(tuple(r) for r in live_trend(Warehouse(spark, root)).collect())
-    streamed = sorted(tuple(r) for r in stream_jobs.live_prediction_trend(spark, base).collect())
-    assert from_partials == streamed
+    source = new_work_dir(spark, "test-source")
+    wh = Warehouse(spark, new_work_dir(spark, "test-live")).create()
+    weights = load_weights(read_table(spark, base, "score_models"))
+    messages = read_messages(spark, base)
+    for part, rows in enumerate((messages.where("offset % 3 > 0"), messages.where("offset % 3 < 2"))):  # a third twice
+        rows.write.parquet(f"{source}/messages{part}")
+        stream_jobs.drain(run_scoring_stream(stream_jobs.message_stream(spark, source, "messages*"), wh,
+                                             weights.prediction(), live={"ranking": live_country_ranking}))
+    want = country_error_ranking_from_events(spark, base).collect()
+    assert live_country_ranking(wh).collect() == want
+    assert sorted(spark.read.parquet(live_table(wh, "ranking")).collect()) == sorted(want)

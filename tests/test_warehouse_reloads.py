@@ -45,7 +45,7 @@ def test_a_retry_with_another_model_leaves_no_stale_fact(spark, warehouse):
     assert warehouse.read("fact_predictions").count() == 1
     process_batch(warehouse, messages, "a", F.col("gdp") * 1e9)
     assert scored_messages(warehouse).first().processing_status == "PREDICTION_ERROR"
-    assert warehouse.read("fact_predictions").count() == 0 and warehouse.read("minute_partials").count() == 0
+    assert warehouse.read("fact_predictions").count() == 0 and warehouse.read("live_partials").where("processing_status = 'VALID'").count() == 0
 
 
 def test_messages_are_landed_when_scoring_fails_and_a_retry_completes_them(spark, warehouse):
