@@ -7,6 +7,7 @@ the documents it asks for, and whole stripes are read in parallel.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
@@ -33,15 +34,17 @@ _encoders: dict[str, WordEncoder] = {}
 class WordEncoder:
     """Encodes texts a word at a time and remembers the ids of words.
 
-    A byte-level tokenizer starts a new piece at a space before a visible character, at and after a single line feed between
-    visible characters, and at a comma or stop after a letter. The ids of a text are those of its words in order, and the ids
-    of a word those of its parts.
+    A byte-level tokenizer starts a new piece at every space that stands between visible text, so the ids of a text cut at
+    such spaces are those of its words in order. New words are encoded together as one text.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.signs = {sign: self._ids([sign])[0] for sign in ("\n", ",", ".")}
+        # Whether each id stands for bytes that begin with a space, which byte-level vocabularies write as U+0120.
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[number for piece, number in vocabulary.items() if piece[:1] == "\u0120"]] = True
         # Words without their leading space, and their ids with it: lately met ones and the generation before.
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -54,40 +57,24 @@ class WordEncoder:
         recalled = {word: self.older[word] for word in new if word in self.older}
         unknown = list(new.difference(recalled))
         self.words |= recalled
-        self.words.update(zip(unknown, self._parted(unknown, " ")))
-        find, firsts = self.words.__getitem__, self._parted([own[0] for own in cut], "")
+        self.words.update(zip(unknown, self._spaced_ids(unknown)))
+        find, firsts = self.words.__getitem__, self._ids([own[0] for own in cut])
         return [np.frombuffer(first + b"".join(map(find, own[1:])), "<u4") for first, own in zip(firsts, cut)]
 
-    def _parted(self, words: list[str], space: str) -> list[bytes]:
-        """Ids of words, each with ``space`` before it, put together from parts that are encoded once."""
-        parts, stems, signs = [], set(), self.signs
-        for word in words:
-            if "\n" not in word:
-                sign = word[-1:] if word[-2:-1].isalpha() and word[-1:] in signs else ""
-                stem = word[:len(word) - len(sign)]
-                stems.add(space + stem)
-                parts.append((space + stem, sign))
-                continue
-            lines = word.split("\n")
-            if not all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
-                lines = [word]
-            own = [space + lines[0]]
-            for line in lines[1:]:
-                own += ["\n", line]
-            stems.update(own)
-            parts.append(own)
-        known = {" " + stem: ids for stem in map(str.lstrip, stems) if (ids := self.words.get(stem))} if space else {}
-        unknown = list(stems.difference(known))
-        known |= signs | {"": b""} | dict(zip(unknown, self._ids(unknown)))
-        return [b"".join([known[part] for part in own]) for own in parts]
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
+    def _spaced_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space before each, encoded as one text and cut where ids begin with a space."""
+        data = self._ids(["".join([" " + word for word in words])])[0]
+        cuts = (np.flatnonzero(self.spaced[np.frombuffer(data, "<u4")]) * 4).tolist()
+        return [data[start:stop] for start, stop in zip(cuts, [*cuts[1:], len(data)])]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", encoding.ids).tobytes()
-                for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+                for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _encoder(tokenizer: str) -> WordEncoder:
     """One encoder per Python worker and tokenizer, kept between tasks."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
     if tokenizer not in _encoders:
         _encoders[tokenizer] = WordEncoder(tokenizer)
     return _encoders[tokenizer]

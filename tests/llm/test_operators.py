@@ -189,6 +189,19 @@ def test_stored_tokens_equal_whole_text_encoding(spark, documents, texts):
     assert [r.doc_id for r in token_store.read_tokens(spark, path, [3]).collect()] == [3]
 
 
+def test_words_encode_like_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_store.WordEncoder(file.read())
+    # Made-up texts of pieces that tokenizers treat in their own ways.
+    pieces = [" ", " ", " ", "a", "bc", "don't", "'s", "23", ",", ".", "\n", "\t", "\r", "\x00", "\x1c", "\x85", "\u00a0",
+              "\u0120", "\u0301", "\u3000", "\u4e2d", "<|endoftext|>"]
+    draw = random.Random(3)
+    for _ in range(100):
+        texts = ["".join(draw.choices(pieces, k=draw.randrange(20))) for _ in range(50)]
+        whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [encoding.ids for encoding in whole]
+
+
 def test_context_tree_is_a_distribution_and_learns(spark, documents, nothing):
     rows = context_tree.score_documents(documents).collect()
     held = [r for r in rows if r.held_out]
