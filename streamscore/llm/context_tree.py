@@ -284,7 +284,7 @@ def read_blocks(documents: DataFrame) -> DataFrame:
 def sequence_scores(counts: DataFrame) -> DataFrame:
     """Log10 probability of the last byte of every sequence in ``counts(key, n)``, in units: ``key, value``."""
     parts = counts.count() // _SEQUENCES_PER_PART + 1
-    dealt = counts.withColumn("part", F.pmod(F.hash(F.shiftright("key", 24)), F.lit(parts)))
+    dealt = counts.withColumn("part", F.pmod(F.hash(F.shiftright("key", 32)), F.lit(parts)))
 
     def tree(rows: pa.Table) -> tuple[np.ndarray, Subtree]:
         keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()

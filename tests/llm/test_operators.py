@@ -210,6 +210,13 @@ def test_context_tree_is_a_distribution_and_learns(spark, documents, nothing):
     assert context_tree.score_documents(nothing).count() == 0
 
 
+def test_context_tree_scores_do_not_depend_on_parts(documents, monkeypatch):
+    scores = lambda: {r.doc_id: r.score for r in context_tree.score_documents(documents).collect()}
+    whole = scores()
+    monkeypatch.setattr(context_tree, "_SEQUENCES_PER_PART", 200)
+    assert scores() == pytest.approx(whole, rel=1e-9, abs=1e-5)
+
+
 def test_quality_learns_and_defines_missing_labels(spark):
     rng = random.Random(2)
     good = [" ".join(rng.choice(WORDS) + rng.choice("abcdef") for _ in range(60)) + "." for _ in range(150)]
