@@ -8,7 +8,7 @@ again where a source is repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -67,15 +67,32 @@ def shard_quotas(targets: DataFrame, block_tokens: int, shards: int) -> DataFram
     return upto.select("source", "shard", (F.col("upto") - previous).alias("blocks"))
 
 
+def shard_spans(targets: DataFrame, quotas: DataFrame, block_tokens: int, shards: int, most: float) -> DataFrame:
+    """Where each shard's blocks lie on the line of each source: adds ``spans``, a start and stop per shard, to targets.
+
+    Shards take their blocks one after the other; no source gives more than ``most`` times its size.
+    """
+    stop = F.sum("blocks").over(W.partitionBy("source").orderBy("shard")) * block_tokens
+    dealt = (quotas.withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("blocks") * block_tokens)
+             .groupBy(F.col("source").alias("of"))
+             .agg(F.array_sort(F.collect_list(F.struct("shard", "start", "stop"))).alias("dealt")))
+    given = F.floor(F.col("source_size") * F.lit(float(most)))
+    spans = F.transform("dealt", lambda s: F.struct(F.least(s["start"], given).alias("start"),
+                                                    F.least(s["stop"], given).alias("stop")))
+    nothing = F.array_repeat(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("stop")), shards)
+    return (targets.join(dealt, F.col("source").eqNullSafe(F.col("of")), "left")
+            .select(F.col("source").alias("of"), "source_size", "target", F.coalesce(spans, nothing).alias("spans")))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 block_tokens: int = 64, shards: int = 16, seed: int = 7) -> DataFrame:
-    """How many words the mix takes from each document.
+    """How many words each shard of the mix takes from each document.
 
     Returns one row per input row: ``doc_id``, ``size`` (words; null text has none), ``source_size``,
-    ``target`` (of its source) and ``taken`` (repeats counted, at most ``most`` times the size for whole ``most``).
-    Documents are ordered by a hash of seed and id, so reruns agree. Rows that repeat an id count each; null
-    sources form a source of their own. Small blocks keep small sources near their target. An empty table
-    returns no rows.
+    ``target`` (of its source), ``taken`` (repeats counted, at most ``most`` times the size for whole ``most``) and
+    ``by_shard``, the words of ``taken`` that go to each shard in turn. Documents are ordered by a hash of seed and id, so
+    reruns agree. Rows that repeat an id count each; null sources form a source of their own. Small blocks keep small
+    sources near their target. An empty table returns no rows.
     """
     rows = staged(documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
@@ -83,15 +100,17 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
         F.xxhash64(F.lit(seed), F.col("doc_id")).alias("place")), "mix-sizes")
     targets = staged(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, share, most), "mix-targets")
-    blocks = (shard_quotas(targets, block_tokens, shards).groupBy(F.col("source").alias("of"))
-              .agg((F.sum("blocks") * block_tokens).alias("given")))
-    given = (targets.join(blocks, F.col("source").eqNullSafe(F.col("of")), "left")
-             .select(F.col("source").alias("of"), "source_size", "target",
-                     F.least(F.coalesce("given", F.lit(0)), F.floor(F.col("source_size") * F.lit(float(most))))
-                     .alias("given")))
+    spans = staged(shard_spans(targets, shard_quotas(targets, block_tokens, shards), block_tokens, shards, most),
+                   "mix-quotas")
     lined = running_total(rows, ["source"], "place", "size", "start", ties=("doc_id", "size"))
-    rest = F.col("given") % F.greatest("source_size", F.lit(1))
-    rounds = F.floor(F.col("given") / F.greatest("source_size", F.lit(1)))
-    part = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), rest) - F.col("start"))
-    return (lined.join(staged(given, "mix-quotas"), F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * rounds + part).cast("long").alias("taken")))
+    around = F.greatest("source_size", F.lit(1))
+
+    def upto(end: Column) -> Column:
+        """Words of the document among the first ``end`` words of its source's line."""
+        part = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), end % around) - F.col("start"))
+        return F.col("size") * F.floor(end / around) + part
+
+    return (lined.join(spans, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("by_shard", F.transform("spans", lambda s: (upto(s["stop"]) - upto(s["start"])).cast("long")))
+            .select("doc_id", "size", "source_size", "target",
+                    F.aggregate("by_shard", F.lit(0).cast("long"), lambda a, b: a + b).alias("taken"), "by_shard"))

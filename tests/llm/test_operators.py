@@ -75,6 +75,17 @@ def test_mix_meets_targets(documents, texts, nothing):
     assert sorted(mixing.mix_sources(documents).collect()) == sorted(rows) and mixing.mix_sources(nothing).count() == 0
 
 
+def test_every_shard_of_the_mix_holds_the_target_mixture(documents):
+    rows, shards = mixing.mix_sources(documents, shards=4).collect(), {}
+    for r in rows:
+        assert len(r.by_shard) == 4 and min(r.by_shard) >= 0 and sum(r.by_shard) == r.taken
+        source = None if r.doc_id % 7 == 0 else r.doc_id % 4
+        for shard, words in enumerate(r.by_shard):
+            total = shards.setdefault((source, shard), [0, r.target / 4])
+            total[0] += words
+    assert all(abs(words - target) <= 2 * 64 for words, target in shards.values())
+
+
 def test_best_fit_decreasing_equals_placing_one_by_one():
     rng = random.Random(3)
     for _ in range(50):
