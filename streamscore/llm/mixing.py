@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Sainte-Lague apportionment of equal-token blocks.
 
-The mix is a whole number of blocks of equal token count. Each shard of the mix gives its blocks to sources by
-highest quotients target / (2k - 1), so every shard holds the target mixture to within a block. A source lays
-its documents end to end in a seeded random order; the blocks it was given are taken from that line, going round
+The mix is dealt in blocks of equal token count. Each shard of the mix gives its blocks to sources by
+highest quotients target / (2k - 1), so every shard holds the target mixture to within a block. What whole blocks miss
+of a source's target is settled in words, so sources smaller than a block are in the mix too. A source lays
+its documents end to end in a seeded random order; the words it gives are taken from that line, going round
 again where a source is repeated.
 """
 
@@ -68,19 +69,26 @@ def shard_quotas(targets: DataFrame, block_tokens: int, shards: int) -> DataFram
 
 
 def shard_spans(targets: DataFrame, quotas: DataFrame, block_tokens: int, shards: int, most: float) -> DataFrame:
-    """Where each shard's blocks lie on the line of each source: adds ``spans``, a start and stop per shard, to targets.
+    """Where each shard's words lie on the line of each source: adds ``spans``, a start and stop per shard, to targets.
 
-    Shards take their blocks one after the other; no source gives more than ``most`` times its size.
+    Shards take their blocks one after the other. What blocks leave of a source's target goes to one shard, chosen by
+    a hash of the source; what they exceed it by is cut from the last ones. No source gives more than ``most`` times its size.
     """
     stop = F.sum("blocks").over(W.partitionBy("source").orderBy("shard")) * block_tokens
     dealt = (quotas.withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("blocks") * block_tokens)
              .groupBy(F.col("source").alias("of"))
-             .agg(F.array_sort(F.collect_list(F.struct("shard", "start", "stop"))).alias("dealt")))
-    given = F.floor(F.col("source_size") * F.lit(float(most)))
-    spans = F.transform("dealt", lambda s: F.struct(F.least(s["start"], given).alias("start"),
-                                                    F.least(s["stop"], given).alias("stop")))
+             .agg(F.array_sort(F.collect_list(F.struct("shard", "start", "stop"))).alias("dealt"), F.max("stop").alias("whole")))
+    wanted = F.least(F.round("target").cast("long"), F.floor(F.col("source_size") * F.lit(float(most))))
+
+    def reached(words: Column, shard: Column) -> Column:
+        return F.least(F.col("wanted"), words + F.when(shard >= F.col("home"), F.col("left")).otherwise(0))
+
+    spans = F.transform("dealt", lambda s: F.struct(reached(s["start"], s["shard"] - 1).alias("start"),
+                                                    reached(s["stop"], s["shard"]).alias("stop")))
     nothing = F.array_repeat(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("stop")), shards)
     return (targets.join(dealt, F.col("source").eqNullSafe(F.col("of")), "left")
+            .withColumn("wanted", wanted).withColumn("left", F.greatest(F.lit(0), F.col("wanted") - F.col("whole")))
+            .withColumn("home", F.pmod(F.xxhash64("source"), F.lit(shards)) + 1)
             .select(F.col("source").alias("of"), "source_size", "target", F.coalesce(spans, nothing).alias("spans")))
 
 
@@ -91,8 +99,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     Returns one row per input row: ``doc_id``, ``size`` (words; null text has none), ``source_size``,
     ``target`` (of its source), ``taken`` (repeats counted, at most ``most`` times the size for whole ``most``) and
     ``by_shard``, the words of ``taken`` that go to each shard in turn. Documents are ordered by a hash of seed and id, so
-    reruns agree. Rows that repeat an id count each; null sources form a source of their own. Small blocks keep small
-    sources near their target. An empty table returns no rows.
+    reruns agree. Rows that repeat an id count each; null sources form a source of their own. Every source gives its
+    target, rounded to whole words. An empty table returns no rows.
     """
     rows = staged(documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),

@@ -86,6 +86,15 @@ def test_every_shard_of_the_mix_holds_the_target_mixture(documents):
     assert all(abs(words - target) <= 2 * 64 for words, target in shards.values())
 
 
+def test_sources_smaller_than_a_block_reach_their_target(spark):
+    sizes = {"big": 5000, **{f"tiny{k}": k % 9 + 1 for k in range(40)}}
+    docs = spark.createDataFrame([(k, "word " * n, source) for k, (source, n) in enumerate(sizes.items())],
+                                 "doc_id long, text string, source string")
+    rows = mixing.mix_sources(docs, shards=4).collect()
+    assert len(rows) == len(sizes) and all(abs(r.taken - r.target) <= 0.5 and r.taken == sum(r.by_shard) for r in rows)
+    assert all(sum(r.by_shard[k] for r in rows if r["size"] < 10) > 0 for k in range(4))
+
+
 def test_best_fit_decreasing_equals_placing_one_by_one():
     rng = random.Random(3)
     for _ in range(50):
