@@ -23,6 +23,7 @@ from streamscore.sources.legacy import RAW_COLUMNS, WarehouseTables
 
 FEATURES = list(DEFAULT_CONTRACT.features)
 SCORES = ["actual_score", "predicted_score", "prediction_error"]
+OFFSET_RANGE_BITS = 12  # Offsets that differ only in so many low bits are searched for gaps together.
 
 
 # --- lineage views -----------------------------------------------------------
@@ -290,12 +291,18 @@ def landing_gaps(tables: WarehouseTables) -> DataFrame:
     """Runs of source offsets that never reached the landing table, per topic and partition.
 
     A gap lies between two offsets that follow each other in the table; offsets outside its range are unknown.
-    Rows without a full position are left out.
+    Rows without a full position are left out. Offsets are cut into ranges, so a busy partition is searched by many tasks.
     """
     source = ["kafka_topic", "kafka_partition"]
-    landed = tables.raw_log.select(*source, "kafka_offset").dropna().distinct()
-    ahead = F.lead("kafka_offset").over(W.partitionBy(*source).orderBy("kafka_offset"))
-    return (landed.withColumn("_next", ahead).where("_next > kafka_offset + 1")
+    landed = (tables.raw_log.select(*source, "kafka_offset").dropna().distinct()
+              .withColumn("_range", F.shiftright("kafka_offset", OFFSET_RANGE_BITS)))
+    ahead = F.lead("kafka_offset").over(W.partitionBy(*source, "_range").orderBy("kafka_offset"))
+    within = landed.select(*source, "kafka_offset", ahead.alias("_next"))
+    # Between ranges only the last offset of one and the first of the next matter.
+    ends = landed.groupBy(*source, "_range").agg(F.min("kafka_offset").alias("_first"), F.max("kafka_offset").alias("kafka_offset"))
+    between = ends.select(*source, "kafka_offset", F.lead("_first").over(
+        W.partitionBy(*source).orderBy("_range")).alias("_next"))
+    return (within.unionByName(between).where("_next > kafka_offset + 1")
             .select(*source, (F.col("kafka_offset") + 1).alias("first_offset"), (F.col("_next") - 1).alias("last_offset"),
                     (F.col("_next") - F.col("kafka_offset") - 1).alias("lost_messages")))
 
