@@ -30,9 +30,10 @@ def _item_words(benchmark: DataFrame) -> DataFrame:
             .withColumn("item", F.xxhash64("item_id", "item_words")))
 
 
-def rare_anchors(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """The rarest term of every item window: ``item, place, term``.
+def rare_anchors(documents: DataFrame, items: DataFrame, window: int, wide: int | None = None) -> DataFrame:
+    """The rarest term of every item window: ``item, place, term, leads``.
 
+    ``leads`` tells whether the term is also the rarest of a window of ``wide`` words (``window`` if not given).
     A window with a term that no document has can't occur and gets no anchor.
     """
     placed = items.select("item", F.posexplode("item_words").alias("place", "term"))
@@ -41,13 +42,17 @@ def rare_anchors(documents: DataFrame, items: DataFrame, window: int) -> DataFra
               .join(vocabulary, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     terms = (placed.join(staged(counts, "term-counts"), "term", "left")
              .groupBy("item").agg(F.array_sort(F.collect_list(F.struct("place", "term", "n"))).alias("terms")))
-    width = F.least(F.lit(window), F.size("terms"))
-    starts = F.sequence(F.lit(1), F.size("terms") - width + 1)
     by_rarity = F.transform("terms", lambda t: F.struct(F.coalesce(t["n"], F.lit(0)).alias("n"), t["place"], t["term"]))
-    rarest = F.transform(starts, lambda s: F.array_min(F.slice(F.col("rare"), s, width)))
+
+    def rarest(size: int) -> Column:
+        width = F.least(F.lit(size), F.size("terms"))
+        starts = F.sequence(F.lit(1), F.size("terms") - width + 1)
+        return F.array_distinct(F.transform(starts, lambda s: F.array_min(F.slice(F.col("rare"), s, width))))
+
     return (terms.withColumn("rare", by_rarity)
-            .select("item", F.explode(F.array_distinct(rarest)).alias("anchor"))
-            .where("anchor.n > 0").select("item", "anchor.place", "anchor.term"))
+            .select("item", rarest(wide or window).alias("leading"), F.explode(rarest(window)).alias("anchor"))
+            .where("anchor.n > 0")
+            .select("item", "anchor.place", "anchor.term", F.array_contains("leading", F.col("anchor")).alias("leads")))
 
 
 def positional_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def proximity_matches(index: DataFrame, anchors: DataFrame, slop: int = 5) -> Da
     """Pairs ``doc_id, item`` in which different rare terms of an item stand at most ``slop`` words out of place."""
     near = (W.partitionBy("doc_id", "item").orderBy("shift").rangeBetween(-slop, 0))
     lists = index.join(anchors, "term").withColumn("shift", F.col("position") - F.col("place"))
-    span = F.max("place").over(near) > F.min("place").over(near)
+    span = F.max("term").over(near) > F.min("term").over(near)
     return lists.withColumn("near", span).where("near").select("doc_id", "item").distinct()
 
 
@@ -77,17 +82,23 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     """Find benchmark phrases of ``window`` words (or whole shorter items) in each document.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence),
-    ``n_items``, ``items_sha256`` (of the items found, sorted as strings and joined by commas) and ``contaminated``
-    (at least one in ``one_in`` words is hit). A null text has no words; items without words never match; rows
+    ``n_items``, ``items_sha256`` (of the items found, sorted as strings and joined by commas), ``contaminated``
+    (at least one in ``one_in`` words is hit) and ``near_items``: the other items of which different rare terms stand nearly
+    in place, as in a passage with a word inserted or left out. They don't count as hits. A null text has no words; items without words never match; rows
     that repeat an id are judged by their own text; items without id count as hits but aren't named. With an
     empty benchmark nothing is contaminated.
     """
     items = staged(_item_words(benchmark), "benchmark-items")
-    anchors = staged(rare_anchors(documents, items, window), "anchors")
-    index = positional_index(documents, anchors)
-    found = (alignments(index, anchors).join(items, "item")
-             .groupBy(F.col("doc_id").alias("of"))
-             .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("aligned")))
+    # Half as wide as a phrase, so that a phrase broken by one word still holds two rare terms.
+    anchors = staged(rare_anchors(documents, items, max(1, window // 2), window), "anchors")
+    # Rows that share an id, or have none, are told apart by their text.
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    index = positional_index(keyed.select(F.col("row").alias("doc_id"), "text"), anchors)
+    aligned = (alignments(index, anchors.where("leads")).join(items, "item").groupBy(F.col("doc_id").alias("row"))
+               .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("aligned")))
+    near = (proximity_matches(index, anchors).join(items, "item").groupBy(F.col("doc_id").alias("row"))
+            .agg(F.collect_set("item_id").alias("near")))
+    found = aligned.join(near, "row", "full")
 
     def occurrences(a: Column) -> Column:
         width = F.least(F.lit(window), F.size(a["item_words"]))
@@ -100,15 +111,17 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13,
 
     matched = F.filter(F.transform("aligned", occurrences), lambda m: F.size(m["hit"]) > 0)
     # Written before it is used: a filter on the result would otherwise be pushed below and cut texts anew per phrase.
-    judged = staged(documents.join(staged(found, "alignments"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
-              .select("doc_id", benchmark_words(text_of()).alias("words"), "aligned")
-              .select("doc_id", F.size("words").cast("long").alias("n_words"),
+    judged = staged(keyed.join(staged(found, "alignments"), "row", "left")
+              .select("doc_id", benchmark_words(text_of()).alias("words"), "aligned", "near")
+              .select("doc_id", "near", F.size("words").cast("long").alias("n_words"),
                       F.when(F.col("aligned").isNotNull(), matched).alias("matched")), "judged-documents")
     hit = F.size(F.array_distinct(F.flatten(F.transform("matched", lambda m: m["hit"]))))
     named = F.array_sort(F.array_distinct(F.filter(F.transform("matched", lambda m: m["item_id"]),
                                                    lambda i: i.isNotNull())))
+    none = F.array().cast("array<string>")
     return (judged.select("doc_id", "n_words", F.when(F.col("matched").isNull(), 0).otherwise(hit).cast("long").alias("n_hit"),
-                          F.coalesce(named, F.array().cast("array<string>")).alias("items"))
+                          F.coalesce(named, none).alias("items"), F.coalesce("near", none).alias("near"))
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                    ((F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))).alias("contaminated")))
+                    ((F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))).alias("contaminated"),
+                    F.array_sort(F.array_except("near", "items")).alias("near_items")))

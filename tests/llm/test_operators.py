@@ -163,6 +163,19 @@ def test_decontamination_finds_exact_phrases(spark, texts, nothing):
     assert not any(r.contaminated for r in decontamination.decontaminate(docs, bench.limit(0)).collect())
 
 
+def test_decontamination_reports_passages_broken_by_a_word(spark):
+    item = [f"w{k}" for k in range(16)]
+    # Made-up documents: the passage with a word inserted, one left out, whole, and one of its words alone.
+    docs = spark.createDataFrame([(1, " ".join(item[:8] + ["gap"] + item[8:])), (1, "unrelated words"),
+                                  (2, " ".join(item[:7] + item[8:])), (3, " ".join(item)), (4, "w3 again")],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(10, " ".join(item))], "item_id long, text string")
+    rows = decontamination.decontaminate(docs, bench).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_items, r.near_items) for r in rows) == [
+        (1, 2, 0, []), (1, 17, 0, ["10"]), (2, 15, 0, ["10"]), (3, 16, 1, []), (4, 2, 0, [])]
+    assert [r.doc_id for r in rows if r.contaminated] == [3]
+
+
 def test_repeated_runs_of_lines_go(documents, texts, nothing):
     seen, want = set(), {}
     for k, text in texts.items():
