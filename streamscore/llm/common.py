@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamscore.operators.indexing import reliable_checkpoint as staged
 
-__all__ = ["WORD", "ascii_lower", "running_total", "staged", "text_of", "word_count"]
+__all__ = ["WORD", "ascii_lower", "paired_blocks", "running_total", "staged", "text_of", "word_count"]
 
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,3 +53,19 @@ def running_total(rows: DataFrame, keys: list[str], order: str, value: str, name
     return (sliced.join(sums, condition)
             .withColumn(name, F.col("_before") + F.coalesce(F.sum(value).over(within), F.lit(0)))
             .drop("_slice", "_key_slice", "_before", *[f"_key_{k}" for k in keys]))
+
+
+def paired_blocks(left: DataFrame, right: DataFrame, left_blocks: int, right_blocks: int):
+    """Co-groups in which every block of ``left`` meets every block of ``right``, each held by one task at a time.
+
+    Rows are dealt to blocks by a hash of their ``row`` column, which should tell them apart.
+    """
+
+    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        # New column references, since both tables may stem from one.
+        return (rows.select(*[F.col(c).alias(c) for c in rows.columns])
+                .withColumn(own, F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+
+    return (dealt(left, "_left", left_blocks, "_right", right_blocks).groupBy("_left", "_right")
+            .cogroup(dealt(right, "_right", right_blocks, "_left", left_blocks).groupBy("_left", "_right")))

@@ -11,7 +11,7 @@ from streamscore.llm.common import staged
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: ``node, component``.
 
-    ``links`` has long columns ``a`` and ``b``. Alternates two steps until nothing changes: every node hands its larger
+    ``links`` has columns ``a`` and ``b`` of one type that can be ordered. Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to its smallest neighbour. Paths shrink by a constant factor each time, so
     rounds grow with the logarithm of the longest path. Each round is written to the shared folder.
     """

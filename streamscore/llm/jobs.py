@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamscore.llm import (context_tree, decontamination, line_dedup, mixing, quality, sharding, simhash, token_store,
-                             web_archive)
+from streamscore.llm import (context_tree, decontamination, hard_negatives, lexical_search, line_dedup, mixing, quality,
+                             sharding, simhash, token_store, url_filter, web_archive)
 from streamscore.llm.digest_index import DigestIndex
+from streamscore.operators.indexing import literal_frame
 from streamscore.session import new_work_dir
 from streamscore.sources.tables import read_table
 
+# Host with all its subdomains, start of the path, and what to do with such pages.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
 
 def deduplicate_exactly(spark: SparkSession, folder: str) -> DataFrame:
     """Load all documents into a new digest index and tell which copy of each text stays."""
@@ -67,3 +72,25 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its address, its redirects and its canonical links."""
+    rules = literal_frame(spark, URL_RULES, "host string, path string, action string")
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def mine_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, from all vectors.
+
+    The label of every seventh vector is moved to the next of ten, so that labels disagree with the vectors in places, as
+    those of real training pairs do.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
