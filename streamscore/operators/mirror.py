@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.operators.indexing import literal_frame
+from streamscore.operators.layers import exists
 from streamscore.sources.legacy import RAW_COLUMNS, WarehouseTables
 
 # Store table names, parents first.
@@ -25,9 +26,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         marker = f"{self.root}/_generation"
-        from streamscore.operators.warehouse import _exists
         self.generation = "g0"
-        if _exists(spark, marker):
+        if exists(spark, marker):
             rows = spark.read.text(marker).collect()
             if rows:
                 self.generation = rows[0]["value"].strip()

@@ -10,7 +10,7 @@ Tables (each a Parquet folder below the warehouse root):
 - ``live_partials``: per batch, counts and exact score sums of its new messages per
   status, country and minute of message time; summed over batches they give the live
   tables with no streaming state, late messages included;
-- ``topic_codes``: a small registry numbering the topics seen, used in ids.
+- ``topic_codes``: a small registry numbering the topic partitions seen, used in ids.
 
 Every table is partitioned by ``batch_key``. Landing, facts and outcomes are
 written with dynamic partition overwrite, so a retried batch replaces exactly
@@ -20,27 +20,22 @@ dimensions, facts, outcomes, so a VALID outcome always has its fact. The raw
 event log users see is landing left-joined to outcomes; a message landed
 without an outcome shows as RECEIVED.
 
-``raw_event_id`` packs (code of the topic's partition, offset) into one bigint, so it
-is deterministic, unique per position and survives retries; ``prediction_id``
-equals it. New country and date ids continue after the highest existing id.
+``raw_event_id`` packs a code and the low bits of the offset into one bigint. The registry has a code for every
+stretch of 2^40 offsets of a topic's partition, so the id is deterministic, unique per position and survives retries;
+``prediction_id`` equals it. New country and date ids continue after the highest existing id.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamscore.contract import DEFAULT_CONTRACT, RECEIVED, VALID, Contract
-from streamscore.functions.expressions import percentage, year_to_date
-from streamscore.operators.indexing import (checkpoint_location, dense_index, drop_checkpoint,
-                                            literal_frame, reliable_checkpoint)
-from streamscore.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_broadcast
-from streamscore.operators.validate import parse_events, reason_text, score_and_check, validate_events
+from streamscore.contract import DEFAULT_CONTRACT, RECEIVED
+from streamscore.operators.indexing import literal_frame
+from streamscore.operators.joins import bounded_broadcast
+from streamscore.operators.layers import current_layers, exists, file_system, publish_layers
 from streamscore.sources.legacy import WarehouseTables
-from streamscore.sources.messages import POSITION
 
 BATCH = "batch_key"
 DEC_F = T.DecimalType(10, 6)
@@ -80,15 +75,14 @@ SCHEMAS = {
         T.StructField("sum_error", T.DecimalType(17, 3)), T.StructField(BATCH, T.StringType())]),
     "topic_codes": T.StructType([
         T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("topic_code", T.LongType()), T.StructField(BATCH, T.StringType())]),
+        T.StructField("stretch", T.LongType()), T.StructField("topic_code", T.LongType()),
+        T.StructField(BATCH, T.StringType())]),
 }
 # Tables whose batch may have no rows. Each batch also writes a row of nulls there, which readers skip, so
 # that a retry without rows still replaces what an earlier attempt wrote.
-MAY_BE_EMPTY = ("fact_predictions", "live_partials")
-
-# raw_event_id: the code of a topic's partition above 40 bits of offset.
-_OFFSET_BITS = 40
-_MAX_CODE = 1 << (63 - _OFFSET_BITS)
+MAY_BE_EMPTY = ("fact_predictions", "live_partials", "raw_outcomes")
+# Tables that only gain rows: a batch that runs again adds what is missing and replaces nothing.
+GROWING = ("dim_country", "dim_date", "topic_codes")
 
 
 class Warehouse:
@@ -103,19 +97,36 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.generation = self._current_generation()
+        self.layers = current_layers(spark, self.folder())
 
     def _marker(self) -> str:
         return f"{self.root}/_generation"
 
     def _current_generation(self) -> str:
-        if _exists(self.spark, self._marker()):
+        if exists(self.spark, self._marker()):
             rows = self.spark.read.text(self._marker()).collect()
             if rows:
                 return rows[0]["value"].strip()
         return "g0"
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{self.generation}/{name}"
+    def folder(self) -> str:
+        return f"{self.root}/{self.generation}"
+
+    def path(self, name: str, layer: str | None = None) -> str:
+        """The folder of a table, in the newest layer if none is named."""
+        return f"{self.folder()}/{self.layers[-1] if layer is None else layer}{name}"
+
+    def refresh(self) -> "Warehouse":
+        """Take up the layers that a compaction has switched in since this handle was opened."""
+        self.layers = current_layers(self.spark, self.folder())
+        return self
+
+    def switch_layers(self, layers: list[str]) -> "Warehouse":
+        """Let the warehouse consist of these layers from now on, oldest first."""
+        self.layers = layers
+        self.create()
+        publish_layers(self.spark, self.folder(), layers)
+        return self
 
     def checkpoint_path(self, name: str = "scoring") -> str:
         """Stream checkpoint folder belonging to the current generation."""
@@ -123,8 +134,10 @@ class Warehouse:
 
     def create(self) -> "Warehouse":
         """Create any missing table as an empty folder; existing tables are kept."""
-        for name in SCHEMAS:
-            _mkdirs(self.spark, self.path(name))
+        for layer in self.layers:
+            for name in SCHEMAS:
+                path, fs = file_system(self.spark, self.path(name, layer))
+                fs.mkdirs(path)
         return self
 
     def reset(self) -> "Warehouse":
@@ -133,12 +146,34 @@ class Warehouse:
         self.generation = f"g{number}"
         literal_frame(self.spark, [(self.generation,)], "value string").coalesce(1) \
             .write.mode("overwrite").text(self._marker())
-        return self.create()
+        return self.refresh().create()
 
     def read(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """The rows of all layers; a batch that a newer layer holds again counts only there."""
+        rows, replaced = None, []
+        for layer in reversed(self.layers):
+            own = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name, layer))
+            if replaced:
+                own = own.where(~F.col(BATCH).isin(replaced))
+            rows = own if rows is None else rows.unionByName(own)
+            if name not in GROWING and layer != self.layers[0]:
+                replaced = replaced + self._batches(name, layer)
         return rows.where(F.col(SCHEMAS[name][0].name).isNotNull()) if name in MAY_BE_EMPTY else rows
 
+    def _batches(self, name: str, layer: str) -> list[str]:
+        """Keys of the batches written to a layer, from its folder names."""
+        path, fs = file_system(self.spark, self.path(name, layer))
+        folders = [entry.getPath().getName() for entry in fs.listStatus(path)]
+        catalog = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return [catalog.unescapePathName(f.split("=", 1)[1]) for f in folders if f.startswith(f"{BATCH}=")]
+
+    def batches(self, name: str, prefix: str) -> list[str]:
+        """Keys of a table's batches that begin with ``prefix``. Only merged layers need a look into their files."""
+        found = {key for layer in self.layers for key in self._batches(name, layer) if key.startswith(prefix)}
+        if len(self.layers) > 1:
+            found |= {r[0] for r in self.read(name).where(F.col(BATCH).startswith(prefix)).select(BATCH).distinct().collect()}
+        return sorted(found)
+
     def write(self, df: DataFrame, name: str) -> None:
         """Replace the batch partitions present in ``df`` (dynamic partition overwrite)."""
         (df.select(*SCHEMAS[name].names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -190,7 +225,8 @@ class Warehouse:
                         "message_timestamp", "received_at", "processed_at"))
 
     def tables(self) -> WarehouseTables:
-        """The four tables in the shape the report operators read."""
+        """The four tables in the shape the report operators read, as they are now."""
+        self.refresh()
         return WarehouseTables(
             raw_log=self.raw_log(),
             country=self.read("dim_country").drop(BATCH),
@@ -209,162 +245,6 @@ class Warehouse:
         return out
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p)
-
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    p, fs = _fs_path(spark, path)
-    fs.mkdirs(p)
-
-
-# --- batch steps -------------------------------------------------------------
-
-def with_raw_event_ids(wh: Warehouse, messages: DataFrame, key: str) -> DataFrame:
-    """Add ``raw_event_id``, registering topic partitions not met before after the known ones.
-
-    The registry has one row per partition of a topic, so it is as small as the broker's own metadata.
-    """
-    source = ["topic", "partition"]
-    known = wh.read("topic_codes")
-    new = (messages.select(*source).distinct()
-           .join(known.select(*source), source, "left_anti").orderBy(*source).collect())
-    if new:
-        # Codes start high enough that packed ids never meet sequential ones.
-        top = known.agg(F.max("topic_code")).first()[0] or 1 << 16
-        if top + len(new) >= _MAX_CODE:
-            raise ValueError("too many topic partitions for the raw_event_id layout")
-        rows = [(r["topic"], r["partition"], top + 1 + i, key) for i, r in enumerate(new)]
-        wh.append(literal_frame(wh.spark, rows, SCHEMAS["topic_codes"]), "topic_codes")
-    offset = F.col("offset").cast("bigint")
-    packed = F.when(offset.between(0, (1 << _OFFSET_BITS) - 1), F.shiftleft("topic_code", _OFFSET_BITS) + offset)
-    refused = F.raise_error(F.lit("message offset outside the raw_event_id layout")).cast("bigint")
-    codes = bounded_broadcast(wh.read("topic_codes").select(*source, "topic_code"))
-    return messages.join(codes, source).withColumn("raw_event_id", F.coalesce(packed, refused)).drop("topic_code")
-
-
-def _new_positions(wh: Warehouse, messages: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Positions of the batch not landed by an earlier batch.
-
-    Nothing to remove when no earlier batch landed anything. A repeat has the
-    same offset as its original, so the landed positions are first restricted
-    to the batch's offset range, a filter pushed to the Parquet scan that skips
-    files of older offsets. A batch within the broadcast budget (about a million messages)
-    (counted on the raw batch, an upper bound of its distinct positions) is
-    broadcast against that scan, which returns only repeats; a larger batch
-    uses a shuffle anti join.
-    """
-    landed = wh.read("raw_landing").filter(F.col(BATCH) != key).select(
-        F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
-        F.col("kafka_offset").alias("offset"))
-    if landed.limit(1).count() == 0:
-        return batch
-    bounds = messages.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
-                          F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
-        return batch
-    landed = landed.filter(F.col("offset").between(bounds["lo"], bounds["hi"]))
-    if bounds["n"] <= min(MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES // 64):
-        repeats = landed.join(F.broadcast(messages.select(*POSITION).distinct()), POSITION, "left_semi")
-        return batch.join(repeats, POSITION, "left_anti")
-    return batch.join(landed, POSITION, "left_anti")
-
-
-def _new_dimension_rows(valid: DataFrame, existing: DataFrame, key_col: str, id_col: str,
-                        name_col: str, now: Column) -> DataFrame:
-    """Distinct keys of accepted facts missing from the dimension, numbered after its highest id."""
-    keys = valid.select(F.col(key_col).alias(name_col)).distinct()
-    new = keys.join(existing.select(name_col), name_col, "left_anti")
-    top = existing.agg(F.max(id_col).alias("m")).collect()[0]["m"]
-    start = 0 if top is None else int(top) + 1
-    numbered = dense_index(new, [name_col], id_col, start=start, partitions=8)
-    return numbered.withColumn("created_at", now)
-
-
-def process_batch(wh: Warehouse, messages: DataFrame, key: str, prediction: Column,
-                  contract: Contract = DEFAULT_CONTRACT, now: datetime | None = None,
-                  prepare=None, land_only: bool = False) -> None:
-    """Land, validate, score and load one batch of messages under ``key``.
-
-    ``prediction`` is a column over the contract's double features (for a
-    linear model, plain arithmetic). ``prepare`` may add columns it needs,
-    such as an ML model's output, to the validated frame. Running the same
-    key again replaces the earlier attempt's rows, so retries add nothing.
-    ``land_only`` stops after the landing write, leaving the messages RECEIVED
-    (what a crash between landing and outcome leaves behind).
-    """
-    now = now or datetime.now(timezone.utc)
-    now_col = F.lit(now if now.tzinfo else now.replace(tzinfo=timezone.utc)).cast("timestamp")
-    fresh = _new_positions(wh, messages, messages.distinct(), key)
-    # Staged as Parquet in the shared checkpoint folder: this cuts the lineage to the landing table that the batch is
-    # about to write and survives lost executors.
-    fresh = reliable_checkpoint(with_raw_event_ids(wh, fresh, key), "batch-messages")
-    # 1. landing, before anything that can fail on a message
-    wh.write(parse_events(fresh).select(
-        "raw_event_id", F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("message_timestamp"),
-        F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("event_payload_text"),
-        F.when(F.col("parsed"), F.to_json("doc")).alias("event_payload"),
-        now_col.alias("received_at"), F.lit(key).alias(BATCH)), "raw_landing")
-    if land_only:
-        drop_checkpoint(wh.spark, checkpoint_location(fresh))
-        return
-    validated = validate_events(fresh, contract)
-    if prepare is not None:
-        validated = prepare(validated)
-    checked = reliable_checkpoint(score_and_check(validated, prediction, contract).select(
-        "raw_event_id", "timestamp", "processing_status", "error_field", contract.country, contract.year,
-        *[f"stored_{f}" for f in contract.features], "actual_score", "predicted_score", "prediction_error"),
-        "batch-stage")
-    valid = checked.filter(F.col("processing_status") == VALID)
-    # 2. dimensions from accepted facts only
-    countries = wh.read("dim_country")
-    new_countries = _new_dimension_rows(valid, countries, contract.country, "country_id", "country_name",
-                                        now_col)
-    wh.append(new_countries.withColumn(BATCH, F.lit(key)), "dim_country")
-    drop_checkpoint(wh.spark, checkpoint_location(new_countries))
-    dates = wh.read("dim_date")
-    new_years = _new_dimension_rows(valid, dates, contract.year, "date_id", "year", now_col)
-    date_cols = year_to_date(F.col("year"))
-    wh.append(new_years.select("date_id", *[date_cols[c].alias(c) for c in
-                                           ("full_date", "year", "month", "day", "quarter", "month_name")],
-                              "created_at", F.lit(key).alias(BATCH)), "dim_date")
-    drop_checkpoint(wh.spark, checkpoint_location(new_years))
-    # 3. facts
-    country_ids = bounded_broadcast(wh.read("dim_country").select("country_id", "country_name"))
-    date_ids = bounded_broadcast(wh.read("dim_date").select("date_id", F.col("year").alias("_year")))
-    facts = (valid.join(country_ids, valid[contract.country] == country_ids["country_name"])
-             .join(date_ids, valid[contract.year] == date_ids["_year"]))
-    wh.replace_batch(facts.select(
-        F.col("raw_event_id").alias("prediction_id"), "raw_event_id", "country_id", "date_id",
-        *[F.col(f"stored_{f}").alias(f) for f in contract.features],
-        "actual_score", "predicted_score", "prediction_error", now_col.alias("prediction_timestamp"),
-        F.col(contract.year).alias("source_year"), F.lit(key).alias(BATCH)), "fact_predictions", key)
-    accepted = F.col("processing_status") == VALID
-    wh.replace_batch(checked.groupBy(
-        "processing_status", F.when(accepted, F.col(contract.country)).alias("country_name"),
-        F.date_trunc("minute", F.col("timestamp")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("events"),
-        *[F.sum(F.when(accepted, F.col(c))).cast("decimal(17,3)").alias(name) for c, name in (
-            ("actual_score", "sum_actual"), ("predicted_score", "sum_predicted"), ("prediction_error", "sum_error"))])
-        .withColumn(BATCH, F.lit(key)), "live_partials", key)
-    # 4. outcomes last: VALID only once its fact exists
-    done = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-    wh.write(checked.select(
-        "raw_event_id", "processing_status", "error_field",
-        reason_text(F.col("processing_status"), F.col("error_field")).alias("error_message"),
-        done.alias("processed_at"), F.lit(key).alias(BATCH)), "raw_outcomes")
-    for stage in (checked, fresh):
-        drop_checkpoint(wh.spark, checkpoint_location(stage))
-
-
 def scored_messages(wh: Warehouse) -> DataFrame:
     """One row per landed position with its status, field and stored values."""
     landing = wh.read("raw_landing").select("raw_event_id", F.col("kafka_topic").alias("topic"),
@@ -380,39 +260,3 @@ def scored_messages(wh: Warehouse) -> DataFrame:
         F.coalesce("processing_status", F.lit(RECEIVED)).alias("processing_status"), "error_field",
         "country_name", "source_year", *DEFAULT_CONTRACT.features, "actual_score", "predicted_score",
         "prediction_error")
-
-
-def _live_means(wh: Warehouse, by: str) -> DataFrame:
-    """Facts and their three 4-place means per ``by``, from the per-batch partial sums."""
-    sums = wh.read("live_partials").where(F.col("processing_status") == VALID).groupBy(by).agg(
-        F.sum("events").alias("total_predictions"), *[F.sum(c).alias(c) for c in ("sum_actual", "sum_predicted", "sum_error")])
-
-    def mean(c: str) -> Column:
-        return F.round(F.try_divide(F.col(c).cast("decimal(17,3)"),
-                                    F.col("total_predictions").cast("decimal(20,0)")), 4).cast("double")
-
-    return sums.select(by, "total_predictions", mean("sum_actual").alias("avg_actual_score"),
-                       mean("sum_predicted").alias("avg_predicted_score"), mean("sum_error").alias("avg_prediction_error"))
-
-
-def live_trend(wh: Warehouse) -> DataFrame:
-    """Facts and mean scores per minute of message time."""
-    means = _live_means(wh, "window_start").where("window_start is not null")
-    return means.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
-                        *means.columns[1:]).orderBy("window_start")
-
-
-def live_country_ranking(wh: Warehouse) -> DataFrame:
-    """Countries by number of facts, then mean error, then name."""
-    return _live_means(wh, "country_name").orderBy(
-        F.desc("total_predictions"), F.desc("avg_prediction_error"), "country_name")
-
-
-def live_event_quality(wh: Warehouse) -> DataFrame:
-    """Messages per final status and their share of all."""
-    counts = wh.read("live_partials").groupBy("processing_status").agg(F.sum("events").alias("total_events"))
-    total = counts.agg(F.sum("total_events").alias("_all"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select("processing_status", "total_events",
-                    percentage(F.col("total_events"), F.col("_all")).alias("percentage"))
-            .orderBy(F.desc("total_events"), "processing_status"))

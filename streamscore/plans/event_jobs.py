@@ -12,20 +12,19 @@ the long status expression into the scan.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.contract import DEFAULT_CONTRACT, VALID
 from streamscore.functions.expressions import rounded_mean
 from streamscore.operators import validate as V
+from streamscore.operators.loading import process_batch
 from streamscore.operators.reports import share_of_total
 from streamscore.operators.scoring import load_weights
-from streamscore.operators.warehouse import Warehouse, process_batch, scored_messages
+from streamscore.operators.warehouse import Warehouse, scored_messages
 from streamscore.session import ensure_settings, new_work_dir
 from streamscore.sources.messages import POSITION, read_messages
-from streamscore.sources.tables import read_table
+from streamscore.sources.tables import read_table, table_version
 
 C = DEFAULT_CONTRACT
 
@@ -35,7 +34,7 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return read_messages(spark, base)
 
 
-def _checked(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
+def checked_messages(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
     weights = load_weights(read_table(spark, base, "score_models"), model_id)
     return V.score_and_check(V.validate_events(_messages(spark, base), C), weights.prediction(), C)
 
@@ -89,7 +88,7 @@ def route_events(spark: SparkSession, base: str, rejected_path: str | None = Non
 
 def check_storable(spark: SparkSession, base: str, model_id: int = 1) -> DataFrame:
     """Per position: final status once unstorable valid events become PREDICTION_ERROR."""
-    return _checked(spark, base, model_id).select(*POSITION, "processing_status", "error_field") \
+    return checked_messages(spark, base, model_id).select(*POSITION, "processing_status", "error_field") \
         .distinct()
 
 
@@ -108,7 +107,7 @@ def country_error_ranking_from_events(spark: SparkSession, base: str, model_id:
     aggregation rather than a filter: a filter on the long status expression
     would be pushed into the scan and inlined there.
     """
-    per_position = _checked(spark, base, model_id).select(
+    per_position = checked_messages(spark, base, model_id).select(
         *POSITION, "processing_status", F.col(C.country).alias("country_name"), "actual_score",
         "predicted_score", "prediction_error").distinct()
     return rank_countries(per_position)
@@ -132,16 +131,15 @@ def load_warehouse(spark: SparkSession, base: str, model_id: int = 1, seed: bool
                    root: str | None = None, key: str | None = None, land_only: bool = False) -> Warehouse:
     """Load every message of the log in one batch, into a new warehouse or the one at ``root``.
 
-    The batch key defaults to one derived from the log's files: loading the same files again replaces their batch,
-    loading others adds to it.
+    The batch key defaults to one derived from the log's files, their sizes and times of change: loading the same files
+    again replaces their batch, loading others adds to it, also where they took over the names of earlier ones.
     """
     ensure_settings(spark)
     wh = Warehouse(spark, root or new_work_dir(spark, "warehouse")).create()
     if seed:
         wh.seed_dimensions(read_table(spark, base, "country_dim"), read_table(spark, base, "date_dim"))
     weights = load_weights(read_table(spark, base, "score_models"), model_id)
-    files = "\n".join(sorted(read_table(spark, base, "event_messages").inputFiles()))
-    process_batch(wh, read_messages(spark, base), key or f"load-{hashlib.sha256(files.encode()).hexdigest()[:16]}",
+    process_batch(wh, read_messages(spark, base), key or f"load-{table_version(spark, base, 'event_messages')}",
                   weights.prediction(), C, land_only=land_only)
     return wh
 
@@ -189,3 +187,25 @@ def load_facts(spark: SparkSession, base: str) -> DataFrame:
     return facts.join(landing, "raw_event_id").select(
         "kafka_topic", "kafka_partition", "kafka_offset", "country_id", "date_id", "source_year",
         *C.features, "actual_score", "predicted_score", "prediction_error", "prediction_timestamp")
+
+
+def daily_load(spark: SparkSession, base: str, model_id: int = 1, corrected_model_id: int = 2, root: str | None = None) -> DataFrame:
+    """Load the log in one run per UTC day, oldest first, then load the first day again with a corrected model.
+
+    Each day is a batch of its own, so the repeated run replaces that day's outcomes and facts and leaves the others.
+    Returns every message with its day, the model that scored it, and what the warehouse holds for it.
+    """
+    ensure_settings(spark)
+    wh = Warehouse(spark, root or new_work_dir(spark, "daily")).create()
+    log, models = read_messages(spark, base), read_table(spark, base, "score_models")
+    day = F.to_date("timestamp")
+    days = [r.day for r in log.select(day.alias("day")).distinct().orderBy("day").collect()]
+    for run, model in [*((d, model_id) for d in days), *((d, corrected_model_id) for d in days[:1])]:
+        process_batch(wh, log.where(day == F.lit(run)), f"day-{run}", load_weights(models, model).prediction(), C)
+    loaded = wh.read("raw_landing").select("raw_event_id", F.to_date("message_timestamp").alias("load_date"))
+    corrected = F.col("load_date") == F.lit(days[0] if days else None).cast("date")
+    countries = wh.read("fact_predictions").select("raw_event_id", "country_id")
+    return (scored_messages(wh).join(loaded, "raw_event_id").join(countries, "raw_event_id", "left").select(
+        *POSITION, "load_date", F.when(corrected, corrected_model_id).otherwise(model_id).cast("bigint").alias("model_id"),
+        "raw_event_id", "processing_status", "error_field", "country_id", "country_name", "source_year",
+        "actual_score", "predicted_score", "prediction_error"))

@@ -14,9 +14,11 @@ from streamscore.contract import DEFAULT_CONTRACT
 from streamscore.functions.expressions import decimal_text_to_double
 from streamscore.operators import harmonize as H
 from streamscore.operators import model as M
+from streamscore.operators.layers import exists
+from streamscore.operators.loading import process_batch
 from streamscore.operators.reports import kpi_summary
 from streamscore.operators.scoring import regression_metrics, score_linear as linear_scores
-from streamscore.operators.warehouse import Warehouse, _exists, process_batch, scored_messages
+from streamscore.operators.warehouse import Warehouse, scored_messages
 from streamscore.session import ensure_settings, new_work_dir
 from streamscore.sources import extracts as X
 from streamscore.sources.messages import read_messages
@@ -24,6 +26,9 @@ from streamscore.sources.publish import decode_messages, publish
 from streamscore.sources.tables import read_table
 
 C = DEFAULT_CONTRACT
+# With these options every text and number reads back from a CSV file as it was written.
+CSV_OPTIONS = {"header": True, "quoteAll": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -90,9 +95,9 @@ def load_observations(spark: SparkSession, base: str, curated: str | list[str] |
     the files lacking fields are reported below ``output``.
     """
     candidates = [curated] if isinstance(curated, str) else list(curated or [])
-    found = next((c for c in candidates if _exists(spark, c)), None)
+    found = next((c for c in candidates if exists(spark, c)), None)
     if found is not None:
-        table = spark.read.format(curated_format).option("header", True).load(found)
+        table = spark.read.format(curated_format).options(**CSV_OPTIONS if curated_format == "csv" else {}).load(found)
         missing = [f for f in C.fields if f not in table.columns]
         if missing:
             raise ValueError(f"curated table {found} lacks columns: {', '.join(missing)}")
@@ -159,8 +164,7 @@ def _fit_and_evaluate(spark: SparkSession, base: str, kind: str, out: str) -> Da
 def train_and_report(spark: SparkSession, base: str, output: str | None = None, kind: str = "linear") -> DataFrame:
     """Clean, split, fit (least squares or forest), evaluate on held-out rows, save the model, write metrics."""
     out = output or new_work_dir(spark, "training")
-    H.harmonize(_lines(spark, base), C).write.mode("overwrite").option("header", True) \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out}/cleaned")
+    H.harmonize(_lines(spark, base), C).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out}/cleaned")
     return _fit_and_evaluate(spark, base, kind, out)
 
 
@@ -189,22 +193,26 @@ def regression_metrics_job(spark: SparkSession, base: str) -> DataFrame:
         "model_id", "rows", "mae", "rmse", "r2").orderBy("model_id")
 
 
-def _load_scored(spark: SparkSession, base: str, model_path: str) -> Warehouse:
-    """Load every message into a new warehouse, scored by a saved least-squares or forest model."""
-    ensure_settings(spark)
+def load_scored(wh: Warehouse, messages: DataFrame, model_path: str) -> Warehouse:
+    """Load messages into a warehouse, scored by a saved least-squares or forest model."""
     model = M.load_model(model_path)  # Fails before anything is landed.
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse")).create()
     if hasattr(model.stages[-1], "coefficients"):
-        process_batch(wh, read_messages(spark, base), "batch-0", M.linear_weights(model, C).prediction(), C)
+        process_batch(wh, messages, "batch-0", M.linear_weights(model, C).prediction(), C)
         return wh
 
     def prepare(validated: DataFrame) -> DataFrame:
         return model.transform(validated).withColumnRenamed("prediction", "model_prediction").drop(M.FEATURES_COL)
 
-    process_batch(wh, read_messages(spark, base), "batch-0", F.col("model_prediction"), C, prepare=prepare)
+    process_batch(wh, messages, "batch-0", F.col("model_prediction"), C, prepare=prepare)
     return wh
 
 
+def _load_scored(spark: SparkSession, base: str, model_path: str) -> Warehouse:
+    """Load every message of the log into a new warehouse, scored by a saved model."""
+    ensure_settings(spark)
+    return load_scored(Warehouse(spark, new_work_dir(spark, "warehouse")).create(), read_messages(spark, base), model_path)
+
+
 def score_with_saved_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Load every message scored by the model that a training job saved; one row per position with its scores.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.contract import DEFAULT_CONTRACT
+from streamscore.operators.live import live_country_ranking as country_ranking
+from streamscore.operators.live import live_event_quality as event_quality, live_trend
 from streamscore.operators.scoring import load_weights
-from streamscore.operators.warehouse import Warehouse, live_country_ranking as country_ranking
-from streamscore.operators.warehouse import live_event_quality as event_quality, live_trend, scored_messages
+from streamscore.operators.warehouse import Warehouse, scored_messages
 from streamscore.session import ensure_settings, new_work_dir
 from streamscore.sources.tables import MESSAGE_SCHEMA, read_table
 from streamscore.streaming import scoring as S

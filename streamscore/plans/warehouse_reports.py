@@ -156,11 +156,9 @@ def table_counts(spark: SparkSession, base: str) -> DataFrame:
     return R.table_counts(_tables(spark, base))
 
 
-def dashboard_tables(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+def write_dashboard(tables: WarehouseTables, out: str) -> DataFrame:
     """Write the six report datasets as Parquet, each in report order; returns where each lies and its rows."""
-    tables = _tables(spark, base)
-    out = output or new_work_dir(spark, "dashboard")
-    written = []
+    spark, written = tables.facts.sparkSession, []
     for name, rows in R.dashboard_tables(tables).items():
         path = f"{out}/{name}"
         rows.write.mode("overwrite").parquet(path)
@@ -169,6 +167,11 @@ def dashboard_tables(spark: SparkSession, base: str, output: str | None = None)
     return reduce(DataFrame.unionByName, written)
 
 
+def dashboard_tables(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The six report datasets of the legacy warehouse, written as Parquet."""
+    return write_dashboard(_tables(spark, base), output or new_work_dir(spark, "dashboard"))
+
+
 def processing_latency(spark: SparkSession, base: str) -> DataFrame:
     """Per status: events, backlog without a processing time, and receipt-to-processing seconds."""
     return R.processing_latency(_tables(spark, base).raw_columns(

@@ -33,6 +33,12 @@ def publish(observations: DataFrame, target: str, topic: str, contract: Contract
         messages.write.mode("overwrite").parquet(target)
 
 
+def as_delivered(messages: DataFrame) -> DataFrame:
+    """Messages published to a folder, in the form a bus delivers them: with position and time."""
+    return messages.select("topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                           F.current_timestamp().alias("timestamp"), "key", "value")
+
+
 def decode_messages(messages: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Parse published message values back into observation columns."""
     schema = T.StructType([T.StructField(contract.country, T.StringType()),

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from streamscore.contract import DEFAULT_CONTRACT, Contract
-from streamscore.operators.warehouse import Warehouse, process_batch
+from streamscore.operators.loading import process_batch
+from streamscore.operators.warehouse import Warehouse
 
 
 def run_id_for(checkpoint: str) -> str:

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from streamscore.plans import repair_jobs
 from streamscore.plans import warehouse_reports as W
 
 SQL_DIR = Path(W.__file__).parent / "sql"
@@ -32,7 +33,8 @@ def test_matches_duckdb_sql(spark, data_dir, folder, name):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     expected = [tuple(_norm(v) for v in r) for r in con.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()]
-    got = [tuple(_norm(v) for v in r) for r in getattr(W, name)(spark, base).collect()]
+    job = getattr(W, name, None) or getattr(repair_jobs, name)
+    got = [tuple(_norm(v) for v in r) for r in job(spark, base).collect()]
     if name in ORDERED:
         assert got == expected
     else:

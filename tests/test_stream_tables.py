@@ -69,7 +69,8 @@ def test_mirror_round_trip(spark, data_dir):
 
 def test_live_ranking_counts_positions_once_over_micro_batches(spark, data_dir):
     from streamscore.operators.scoring import load_weights
-    from streamscore.operators.warehouse import Warehouse, live_country_ranking
+    from streamscore.operators.live import live_country_ranking
+    from streamscore.operators.warehouse import Warehouse
     from streamscore.plans.event_jobs import country_error_ranking_from_events
     from streamscore.session import new_work_dir
     from streamscore.sources.messages import read_messages

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from streamscore.operators.loading import process_batch
 from streamscore.operators.scoring import load_weights
-from streamscore.operators.warehouse import Warehouse, process_batch, scored_messages
+from streamscore.operators.warehouse import Warehouse, scored_messages
 from streamscore.plans import stream_jobs
 from streamscore.session import new_work_dir
 from streamscore.sources.messages import read_messages

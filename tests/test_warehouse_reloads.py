@@ -6,7 +6,8 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from streamscore.operators.warehouse import Warehouse, process_batch, scored_messages
+from streamscore.operators.loading import process_batch
+from streamscore.operators.warehouse import Warehouse, scored_messages
 from streamscore.session import new_work_dir
 from streamscore.sources.tables import MESSAGE_SCHEMA
 
