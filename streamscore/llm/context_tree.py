@@ -12,6 +12,7 @@ every block gets back the values of its own sequences.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,8 @@ from streamscore.llm.common import staged
 DEPTH = 5
 END = 255  # A byte that UTF-8 never uses ends a document and fills the context before it.
 BLOCK_BYTES = 64 << 20
-_COUNTED = 1 << 21  # Positions counted at once.
+_COUNTED = 1 << 20  # Positions counted at once.
+_MERGED = 1 << 21  # Distinct sequences held before their counts are summed up.
 _PLACED = 1 << 16  # Positions looked up at once: a sequence of 48 bits and a position are sorted as one number.
 _SEQUENCES_PER_PART = 1 << 20
 _WORD = np.uint64(1 << 63)  # Set in the keys of words; the end of a document is this key alone.
@@ -149,7 +151,7 @@ class Block:
     def __init__(self, texts: list[bytes]):
         gap = bytes([END]) * DEPTH
         self.ends = np.cumsum([len(text) + DEPTH for text in texts]) - DEPTH  # where each text's end is coded
-        self.bytes = np.frombuffer(gap + b"".join([text.lower() + gap for text in texts]), np.uint8)
+        self.bytes = np.frombuffer(gap.join([b"", *texts, b""]).lower(), np.uint8)
         self.starts = np.concatenate(([0], self.ends[:-1] + DEPTH))
 
     def sequences(self, start: int, size: int) -> np.ndarray:
@@ -162,20 +164,24 @@ class Block:
 
     def counted(self, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct sequences and how often training texts hold them."""
-        coded, found = self.coded(), []
-        learned = np.repeat(training, np.diff(np.append(self.starts, len(coded))))
-        for start in range(0, len(coded), _COUNTED):
-            here = slice(start, start + _COUNTED)
-            marked = (self.sequences(start, _COUNTED) << np.uint64(1) | learned[here])[coded[here]]
+        length, found = len(self.bytes) - DEPTH, []
+        learned = np.repeat(training, np.diff(np.append(self.starts, length)))
+        for start in range(0, length, _COUNTED):
+            marked = self.sequences(start, _COUNTED)
+            marked <<= np.uint64(1)
+            marked |= learned[start:start + _COUNTED]
+            marked = marked[self.coded(start, _COUNTED)]
             marked.sort()
             first = _first(marked >> np.uint64(1))
             found.append((marked[first] >> np.uint64(1), np.add.reduceat(marked & np.uint64(1), first, dtype=np.uint32)))
+            if sum(len(keys) for keys, _ in found) > _MERGED:
+                found = [_summed(*zip(*found))]
         return _summed(*zip(*found))
 
     def summed(self, known: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of the values of its sequences and its end."""
-        coded, totals = self.coded(), np.zeros(len(self.starts))
-        for start in range(0, len(coded), _PLACED):
+        totals = np.zeros(len(self.starts))
+        for start in range(0, len(self.bytes) - DEPTH, _PLACED):
             placed = self.sequences(start, _PLACED) << np.uint64(16)
             placed |= np.arange(len(placed), dtype=np.uint64)
             placed.sort()
@@ -185,22 +191,29 @@ class Block:
             here = np.empty(len(placed))
             here[(placed & np.uint64(0xFFFF)).astype(np.int64)] = np.repeat(
                 values[found], np.diff(np.append(first, len(placed))))
-            here[~coded[start:start + _PLACED]] = 0
+            here[~self.coded(start, _PLACED)] = 0
             text, stop = np.searchsorted(self.starts, (start, start + len(here) - 1), "right") - 1
             cuts = np.maximum(self.starts[text:stop + 1] - start, 0)
             totals[text:stop + 1] += np.add.reduceat(here, cuts)
         return totals
 
-    def coded(self) -> np.ndarray:
-        """True where a position holds a byte of a text or its end, not the filling between texts."""
-        marks = np.zeros(len(self.bytes) - DEPTH + 1, np.int8)
-        np.add.at(marks, self.starts, 1)
-        np.add.at(marks, self.ends + 1, -1)
-        return np.cumsum(marks[:-1], dtype=np.int8) > 0
-
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Key and text number of every word, then of every end."""
-        data = self.bytes[DEPTH:]
+    def coded(self, start: int, size: int) -> np.ndarray:
+        """For up to ``size`` positions from ``start``: whether one holds a byte of a text or its end, not filling."""
+        held = self.bytes[start + DEPTH:][:size] != END
+        first, last = np.searchsorted(self.ends, (start, start + len(held)))
+        held[self.ends[first:last] - start] = True
+        return held
+
+    def words(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Key and text number of every word and every end, for a few texts at a time."""
+        cuts = np.unique(np.searchsorted(self.starts, np.arange(0, len(self.bytes), _COUNTED)))
+        for first, last in zip(cuts, [*cuts[1:], len(self.starts)]):
+            if first < last:
+                yield self._words_of(int(first), int(last))
+
+    def _words_of(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        origin = self.starts[first]
+        data, ends = self.bytes[DEPTH + origin:DEPTH + self.ends[last - 1] + 1], self.ends[first:last] - origin
         gap = (data == 32) | ((data >= 9) & (data <= 13)) | (data == END)
         edge = np.flatnonzero(np.diff(np.concatenate(([True], gap, [True])).view(np.int8)))
         begin, stop = edge[::2], edge[1::2]
@@ -211,9 +224,13 @@ class Block:
             value = _LETTERS[data[b[0]:e[-1]]] * _POWERS[place % len(_POWERS)] + (place // len(_POWERS)).astype(np.uint64)
             value[gap[b[0]:e[-1]]] = 0
             hashes[k:k + (1 << 18)] = np.add.reduceat(value ^ value >> np.uint64(29), b - b[0])
-        texts = np.arange(len(self.ends))
+        texts = np.arange(first, last)
         return (np.concatenate((hashes >> np.uint64(1) | np.uint64(1), np.zeros(len(texts), np.uint64))) | _WORD,
-                np.concatenate((np.searchsorted(self.ends, begin), texts)))
+                np.concatenate((np.searchsorted(ends, begin) + first, texts)))
+
+    def counted_words(self, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct word keys and how often training texts hold them."""
+        return _summed(*zip(*(count_words(keys, training[of]) for keys, of in self.words())))
 
 
 def _first(ordered: np.ndarray) -> np.ndarray:
@@ -239,20 +256,34 @@ def count_words(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _block_rows(number: int, ids: list, texts: list[bytes], training: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row with the block's documents, then a row for each distinct sequence and word with its training count."""
+    """A row with the block's documents, then a row for each distinct sequence and word with its training count.
+
+    Empties ``texts`` once they are copied.
+    """
+    yield _rows(number, np.zeros(1), np.zeros(1), [_packed(ids, texts, training)])
     block = Block(texts)
-    sequences = block.counted(training)
-    hashes, of = block.words()
-    words = count_words(hashes, training[of])
+    texts.clear()
+    for count in (block.counted, block.counted_words):
+        keys, counts = count(training)
+        for k in range(0, len(keys), 1 << 17):
+            yield _rows(number, keys[k:k + (1 << 17)].view(np.int64), counts[k:k + (1 << 17)], None)
+
+
+def _packed(ids: list, texts: list[bytes], training: np.ndarray) -> bytes:
     held = pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.binary()),
                             "training": pa.array(training)})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as writer:
         writer.write_batch(held)
-    yield _rows(number, np.zeros(1), np.zeros(1), [sink.getvalue().to_pybytes()])
-    for keys, counts in (sequences, words):
-        for k in range(0, len(keys), 1 << 17):
-            yield _rows(number, keys[k:k + (1 << 17)].view(np.int64), counts[k:k + (1 << 17)], None)
+    return sink.getvalue().to_pybytes()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, since Spark keeps Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # Only some C libraries keep freed memory and have this.
+    if trim:
+        trim(0)
 
 
 def _rows(number: int, keys: np.ndarray, counts: np.ndarray, held: list | None) -> pa.RecordBatch:
@@ -275,8 +306,10 @@ def read_blocks(documents: DataFrame) -> DataFrame:
                 if size >= BLOCK_BYTES:
                     yield from _block_rows(number, ids, texts, np.array(training))
                     number, ids, texts, training, size = number + 1, [], [], [], 0
+                    release_memory()
         if ids:
             yield from _block_rows(number, ids, texts, np.array(training))
+            release_memory()
 
     return staged(documents.mapInArrow(blocks, "block long, key long, n long, held binary"), "text-blocks")
 
@@ -338,17 +371,20 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
         key, value = answers["key"].to_numpy().view(np.uint64)[order], answers["value"].to_numpy()[order]
         split = np.searchsorted(key, _WORD)
         scores = block.summed(key[:split], value[:split] * _UNIT)
-        found, of = block.words()
-        own, seen = count_words(found, rows["training"].to_numpy()[of])
+        own, seen = block.counted_words(rows["training"].to_numpy())
         seen[np.searchsorted(own, key[split:])] = value[split:]
-        seen = seen[np.searchsorted(own, found)]
         n, sizes = len(block.ends), block.ends - block.starts
+        tokens, known, base = np.zeros((3, n))
+        for found, of in block.words():
+            times = seen[np.searchsorted(own, found)]
+            tokens += np.bincount(of, minlength=n)
+            known += np.bincount(of, times > 0, n)
+            base += np.bincount(of, np.log10((times + 0.1) / (total + 0.1 * (distinct + 1))), n)
+        release_memory()
         return pa.table({
             "doc_id": rows["doc_id"], "held_out": pa.array(~rows["training"].to_numpy()),
-            "n_tokens": np.bincount(of, minlength=n), "n_known": np.bincount(of, seen > 0, n).astype(np.int64),
-            "train_tokens": np.full(n, total, np.int64),
-            "base_score": np.bincount(of, np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1))), n),
-            "score": scores, "bits_per_byte": -scores * _LN10 / _LOG2 / (sizes + 1)})
+            "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64), "train_tokens": np.full(n, total, np.int64),
+            "base_score": base, "score": scores, "bits_per_byte": -scores * _LN10 / _LOG2 / (sizes + 1)})
 
     return (blocks.where("held is not null").select(F.col("block").alias("of"), "held").groupBy("of")
             .cogroup(answered.groupBy("block"))
