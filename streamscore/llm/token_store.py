@@ -15,27 +15,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from streamscore.llm.common import staged, text_of
 
-# Words in one of the two generations whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 300_000
 ORC_OPTIONS = {"orc.stripe.size": str(64 << 20), "orc.row.index.stride": "1000", "orc.create.index": "true",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zstd"}
-# Texts encoded at once.
-BATCH_TEXTS = 256
+# Text encoded at once; a longer text is encoded by itself.
+BATCH_BYTES = 8 << 20
 _LONG_GAP = re.compile(r" (?:\s|$)")
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Encodes texts a word at a time and remembers the ids of words.
+    """Encodes texts a word at a time, each distinct word of a batch once.
 
     A byte-level tokenizer starts a new piece at every space that stands between visible text, so the ids of a text cut at
-    such spaces are those of its words in order. New words are encoded together as one text.
+    such spaces are those of its words in order. The distinct words are encoded together as one text.
     """
 
     def __init__(self, tokenizer: str):
@@ -44,31 +43,35 @@ class WordEncoder:
         # Whether each id stands for bytes that begin with a space, which byte-level vocabularies write as U+0120.
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[number for piece, number in vocabulary.items() if piece[:1] == "\u0120"]] = True
-        # Words without their leading space, and their ids with it: lately met ones and the generation before.
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.spaced[[number for piece, number in vocabulary.items() if piece[:1] == chr(0x120)]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.older, self.words = self.words, {}
-        cut = [text.split(" ") if not _LONG_GAP.search(text) else [text] for text in texts]
-        new = set().union(*[own[1:] for own in cut]).difference(self.words)
-        recalled = {word: self.older[word] for word in new if word in self.older}
-        unknown = list(new.difference(recalled))
-        self.words |= recalled
-        self.words.update(zip(unknown, self._spaced_ids(unknown)))
-        find, firsts = self.words.__getitem__, self._ids([own[0] for own in cut])
-        return [np.frombuffer(first + b"".join(map(find, own[1:])), "<u4") for first, own in zip(firsts, cut)]
-
-    def _spaced_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of words with a space before each, encoded as one text and cut where ids begin with a space."""
-        data = self._ids(["".join([" " + word for word in words])])[0]
-        cuts = (np.flatnonzero(self.spaced[np.frombuffer(data, "<u4")]) * 4).tolist()
-        return [data[start:stop] for start, stop in zip(cuts, [*cuts[1:], len(data)])]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", encoding.ids).tobytes()
+        # The part before the first space, or all of a text that can't be cut, is encoded as it is.
+        heads, tails = zip(*[(text, "") if _LONG_GAP.search(text) else text.partition(" ")[::2] for text in texts])
+        rest = pc.split_pattern(pa.array(tails, pa.large_string()), " ")
+        held = np.where([not tail for tail in tails], 0, np.diff(rest.offsets.to_numpy()))
+        coded = rest.values.filter(pc.not_equal(rest.values, "")).dictionary_encode()
+        del rest, tails
+        ids, starts, sizes = self._words(coded.dictionary)
+        place = coded.indices.to_numpy()
+        # Ids of every word in turn, copied from those of the distinct words.
+        lengths = sizes[place]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        found = ids[np.repeat(starts[place] - ends + lengths, lengths) + np.arange(lengths.sum(), dtype=np.int32)]
+        cuts = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(held)))]
+        return [np.concatenate((head, found[a:b])) for head, a, b in zip(self._ids(list(heads)), cuts[:-1], cuts[1:])]
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words with a space before each, and where those of every word start and how many there are."""
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))[0].as_py()
+        ids = self._ids([" " + line])[0]
+        starts = np.flatnonzero(self.spaced[ids]).astype(np.int32)
+        return ids, starts, np.diff(np.append(starts, len(ids))).astype(np.int32)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(encoding.ids, np.uint32)
                 for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
@@ -92,8 +95,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer.value), np.array([end_id], "<u4")
         for batch in batches:
-            for k in range(0, batch.num_rows, BATCH_TEXTS):
-                part = batch.slice(k, BATCH_TEXTS)
+            held = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // BATCH_BYTES
+            cuts = np.concatenate(([0], np.flatnonzero(np.diff(held)) + 1, [batch.num_rows]))
+            for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                part = batch.slice(start, stop - start)
                 rows = [np.concatenate((ids, end)) for ids in encoder.encode(part["text"].to_pylist())]
                 offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in rows]))).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows).astype(np.int32)))
