@@ -63,8 +63,7 @@ def line_table(documents: DataFrame, least: int) -> DataFrame:
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _LINES)], schema=_LINES)
 
-    return staged(documents.mapInArrow(lines, "doc long, text_key long, place int, high long, low long, "
-                                              "lengths array<int>"), "lines")
+    return documents.mapInArrow(lines, "doc long, text_key long, place int, high long, low long, lengths array<int>")
 
 
 def _ranked(suffixes: DataFrame, by: list[str]) -> DataFrame:
@@ -120,8 +119,10 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 50) -> DataFr
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                              F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
                              F.xxhash64("doc_id", "text").alias("text_key"))
-    removed = staged(later_copies(line_table(keyed.select("doc", "text_key", text_of().cast("binary").alias("text")),
-                                             least_words)), "repeated-lines")
+    # Rows that repeat an id and text have the same lines, which count once.
+    lines = staged(line_table(keyed.select("doc", "text_key", text_of().cast("binary").alias("text")), least_words).distinct(),
+                   "distinct-lines")
+    removed = staged(later_copies(lines), "repeated-lines")
 
     def rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
