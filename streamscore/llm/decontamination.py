@@ -30,12 +30,8 @@ def _item_words(benchmark: DataFrame) -> DataFrame:
             .withColumn("item", F.xxhash64("item_id", "item_words")))
 
 
-def rare_anchors(documents: DataFrame, items: DataFrame, window: int, wide: int | None = None) -> DataFrame:
-    """The rarest term of every item window: ``item, place, term, leads``.
-
-    ``leads`` tells whether the term is also the rarest of a window of ``wide`` words (``window`` if not given).
-    A window with a term that no document has can't occur and gets no anchor.
-    """
+def rare_terms(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item with ``rare``: how many documents' words equal each of its words, with place and term."""
     placed = items.select("item", F.posexplode("item_words").alias("place", "term"))
     vocabulary = staged(placed.select("term").distinct(), "benchmark-terms")
     counts = (documents.select(F.explode(benchmark_words(text_of())).alias("term"))
@@ -43,16 +39,32 @@ def rare_anchors(documents: DataFrame, items: DataFrame, window: int, wide: int
     terms = (placed.join(staged(counts, "term-counts"), "term", "left")
              .groupBy("item").agg(F.array_sort(F.collect_list(F.struct("place", "term", "n"))).alias("terms")))
     by_rarity = F.transform("terms", lambda t: F.struct(F.coalesce(t["n"], F.lit(0)).alias("n"), t["place"], t["term"]))
+    return staged(terms.select("item", by_rarity.alias("rare")), "rare-terms")
+
+
+def rare_anchors(rare: DataFrame, window: int) -> DataFrame:
+    """The rarest term of every item window: ``item, place, term``.
+
+    A window with a term that no document has can't occur and gets no anchor.
+    """
+    width = F.least(F.lit(window), F.size("rare"))
+    starts = F.sequence(F.lit(1), F.size("rare") - width + 1)
+    rarest = F.array_distinct(F.transform(starts, lambda s: F.array_min(F.slice(F.col("rare"), s, width))))
+    return (rare.select("item", F.explode(rarest).alias("anchor")).where("anchor.n > 0")
+            .select("item", "anchor.place", "anchor.term"))
+
 
-    def rarest(size: int) -> Column:
-        width = F.least(F.lit(size), F.size("terms"))
-        starts = F.sequence(F.lit(1), F.size("terms") - width + 1)
-        return F.array_distinct(F.transform(starts, lambda s: F.array_min(F.slice(F.col("rare"), s, width))))
+def half_windows(rare: DataFrame, size: int) -> DataFrame:
+    """Every run of ``size`` item words with its rarest term: ``item, start, words, term, place`` (within the run).
 
-    return (terms.withColumn("rare", by_rarity)
-            .select("item", rarest(wide or window).alias("leading"), F.explode(rarest(window)).alias("anchor"))
-            .where("anchor.n > 0")
-            .select("item", "anchor.place", "anchor.term", F.array_contains("leading", F.col("anchor")).alias("leads")))
+    Items that share a phrase share the value of ``words``, a hash of the run.
+    """
+    runs = F.transform(F.sequence(F.lit(1), F.size("rare") - size + 1), lambda s: F.struct(
+        (s - 1).alias("start"), F.slice("rare", s, size).alias("run")))
+    return (rare.where(F.size("rare") >= size).select("item", F.explode(runs).alias("w"))
+            .select("item", "w.start", F.xxhash64(F.transform("w.run", lambda r: r["term"])).alias("words"),
+                    F.array_min("w.run").alias("anchor")).where("anchor.n > 0")
+            .select("item", "start", "words", "anchor.term", (F.col("anchor.place") - F.col("start")).alias("place")))
 
 
 def positional_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -70,12 +82,21 @@ def alignments(index: DataFrame, anchors: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item", "shift").agg(F.count(F.lit(1)).alias("agreeing")))
 
 
-def proximity_matches(index: DataFrame, anchors: DataFrame, slop: int = 5) -> DataFrame:
-    """Pairs ``doc_id, item`` in which different rare terms of an item stand at most ``slop`` words out of place."""
-    near = (W.partitionBy("doc_id", "item").orderBy("shift").rangeBetween(-slop, 0))
-    lists = index.join(anchors, "term").withColumn("shift", F.col("position") - F.col("place"))
-    span = F.max("term").over(near) > F.min("term").over(near)
-    return lists.withColumn("near", span).where("near").select("doc_id", "item").distinct()
+def proximity_matches(index: DataFrame, halves: DataFrame, size: int, slop: int = 5) -> DataFrame:
+    """Pairs ``doc_id, item`` in which the rarest terms of two successive runs of an item stand nearly in place.
+
+    Their distance may differ from the item's by up to ``slop`` words. Each distinct run is looked up once, whatever the
+    number of items that hold it; only successive runs that a document really holds are traced back to items.
+    """
+    lists = index.join(halves.select("words", "term", "place").distinct(), "term")
+    after = W.partitionBy("doc_id").orderBy("at").rangeBetween(size - slop, size + slop)
+    pairs = (lists.select("doc_id", "words", (F.col("position") - F.col("place")).alias("at"))
+             .select("doc_id", "words", F.collect_set("words").over(after).alias("following"))
+             .select("doc_id", "words", F.explode("following").alias("next")).distinct())
+    # Right after a run, or one word later where that word is missing.
+    ends = F.explode(F.array(F.col("start") + size, F.col("start") + size + 1)).alias("start")
+    follow = halves.select("item", "words", ends).join(halves.select("item", F.col("words").alias("next"), "start"), ["item", "start"])
+    return pairs.join(follow.select("item", "words", "next").distinct(), ["words", "next"]).select("doc_id", "item").distinct()
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
@@ -83,20 +104,24 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13,
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence),
     ``n_items``, ``items_sha256`` (of the items found, sorted as strings and joined by commas), ``contaminated``
-    (at least one in ``one_in`` words is hit) and ``near_items``: the other items of which different rare terms stand nearly
-    in place, as in a passage with a word inserted or left out. They don't count as hits. A null text has no words; items without words never match; rows
+    (at least one in ``one_in`` words is hit) and ``near_items``: the other items of which rare terms of successive runs stand
+    nearly in place, as in a passage with a word inserted or left out. They don't count as hits. A null text has no words; items without words never match; rows
     that repeat an id are judged by their own text; items without id count as hits but aren't named. With an
     empty benchmark nothing is contaminated.
     """
     items = staged(_item_words(benchmark), "benchmark-items")
-    # Half as wide as a phrase, so that a phrase broken by one word still holds two rare terms.
-    anchors = staged(rare_anchors(documents, items, max(1, window // 2), window), "anchors")
+    rare = rare_terms(documents, items)
+    anchors = staged(rare_anchors(rare, window), "anchors")
+    # Half as wide as a phrase, so that a passage broken by one word still holds whole runs.
+    half = max(1, window // 2)
+    halves = staged(half_windows(rare, half), "half-windows")
     # Rows that share an id, or have none, are told apart by their text.
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    index = positional_index(keyed.select(F.col("row").alias("doc_id"), "text"), anchors)
-    aligned = (alignments(index, anchors.where("leads")).join(items, "item").groupBy(F.col("doc_id").alias("row"))
+    index = positional_index(keyed.select(F.col("row").alias("doc_id"), "text"),
+                             anchors.select("term").union(halves.select("term")))
+    aligned = (alignments(index, anchors).join(items, "item").groupBy(F.col("doc_id").alias("row"))
                .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("aligned")))
-    near = (proximity_matches(index, anchors).join(items, "item").groupBy(F.col("doc_id").alias("row"))
+    near = (proximity_matches(index, halves, half).join(items, "item").groupBy(F.col("doc_id").alias("row"))
             .agg(F.collect_set("item_id").alias("near")))
     found = aligned.join(near, "row", "full")
 
