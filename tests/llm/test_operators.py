@@ -59,6 +59,11 @@ def test_digest_index_keeps_one_copy_over_batches(spark, documents, texts, nothi
         (hashlib.sha256(b"new").hexdigest()[:4], 901, True)]
     assert next(r for r in later if r.doc_id == 900).keep_id == next(k for k, t in texts.items() if t == "one")
     assert index.add(nothing).count() == 0
+    # A batch that is added again, as after a failure, keeps the same documents; another index handle knows it too.
+    again = DigestIndex(spark, index.path, buckets=4).add(documents).collect()
+    assert sorted(again) == sorted(rows)
+    with pytest.raises(ValueError, match="buckets"):
+        DigestIndex(spark, index.path, buckets=8)
 
 
 def test_mix_meets_targets(documents, texts, nothing):
@@ -156,8 +161,8 @@ def test_decontamination_finds_exact_phrases(spark, texts, nothing):
         (16, 14, 1, True), (12, 0, 0, False), (0, 0, 0, False), (2, 2, 1, True), (15, 0, 0, False)]
     assert rows[1].items_sha256 == hashlib.sha256(b"10").hexdigest()
     items = decontamination._item_words(bench)
-    anchors = decontamination.rare_anchors(docs, items, 4)
-    near = decontamination.proximity_matches(decontamination.positional_index(docs, anchors), anchors, slop=2)
+    halves = decontamination.half_windows(decontamination.rare_terms(docs, items), 4)
+    near = decontamination.proximity_matches(decontamination.positional_index(docs, halves), halves, 4, slop=2)
     assert 5 in {r.doc_id for r in near.collect()}
     assert decontamination.decontaminate(nothing, bench).count() == 0
     assert not any(r.contaminated for r in decontamination.decontaminate(docs, bench.limit(0)).collect())
@@ -192,6 +197,29 @@ def test_repeated_runs_of_lines_go(documents, texts, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_a_document_repeated_many_times_counts_once(spark):
+    lines = [f"line {k} " + "word " * 30 for k in range(5)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))] * 3000 + [(2, "\n".join(["own", *lines[1:4], "end"]))],
+                                 "doc_id long, text string")
+    rows = line_dedup.remove_repeated_lines(docs).distinct().collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in rows) == [(1, "\n".join(lines), 0), (2, "own\nend", 3)]
+
+
+def test_items_of_one_template_are_searched_once(spark):
+    template = [f"t{k}" for k in range(10)]
+    items = [" ".join([*template, *(f"q{k}w{j}" for j in range(10))]) for k in range(300)]
+    docs = spark.createDataFrame([(k, " ".join(["x", *template, f"own{k}"])) for k in range(400)] + [(1000, items[7])],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = {r.doc_id: r for r in decontamination.decontaminate(docs, bench).collect()}
+    assert [k for k, r in rows.items() if r.contaminated] == [1000] and rows[1000].n_items == 1
+    assert not any(r.near_items for r in rows.values())
+    rare = decontamination.rare_terms(docs, decontamination._item_words(bench))
+    halves = decontamination.half_windows(rare, 6)
+    index = decontamination.positional_index(docs, halves)
+    assert index.join(halves.select("words", "term", "place").distinct(), "term").count() < 20 * 401
+
+
 def test_archives_round_trip(spark):
     body = "<p>é\r\n\r\nWARC/1.0\r\n</p>" * 90
     pages = {1: body, 2: body, 3: None, 4: "", 5: "ends\r\n", 6: "ends\r\n", 7: "é" * 5000, 8: body + "!"}
@@ -243,6 +271,54 @@ def test_context_tree_is_a_distribution_and_learns(spark, documents, nothing):
     assert context_tree.score_documents(nothing).count() == 0
 
 
+def test_context_tree_equals_plain_python(spark):
+    rng = random.Random(9)
+    texts = {k: " ".join(rng.choices(["ab", "Abc", "été", "b\n", "x"], k=rng.randint(0, 12))) for k in range(40)} | {40: None}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    coded = {k: (t or "").encode().lower() + b"\xff" for k, t in texts.items()}
+    learned = {k for k in texts if zlib.crc32(str(k).encode()) % 10}
+
+    def decisions(text):
+        """The five bytes before each byte, most recent last, and each of its eight decisions."""
+        padded = b"\xff" * 5 + text
+        for i in range(len(text)):
+            for bit in range(8):
+                yield padded[i:i + 5], (bit, text[i] >> 8 - bit), text[i] >> 7 - bit & 1
+
+    counts, deeper = {}, {}
+    for k in learned:
+        for before, node, one in decisions(coded[k]):
+            for depth in range(6):
+                context = before[5 - depth:]
+                counts.setdefault((context, node), [0, 0])[one] += 1
+                if depth:
+                    deeper.setdefault((context[1:], node), set()).add(context)
+    kt = lambda a, b: math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi)
+    logs = {}
+    for context, node in sorted(counts, key=lambda c: -len(c[0])):
+        own = kt(*counts[context, node])
+        below = sum(logs[c, node] for c in deeper.get((context, node), ()))
+        logs[context, node] = own if len(context) == 5 else math.log((math.exp(own) + math.exp(below)) / 2)
+
+    def chance(before, node, depth=0):
+        context = before[5 - depth:]
+        if (context, node) not in counts:
+            return 0.5
+        zeros, ones = counts[context, node]
+        own = (ones + 0.5) / (zeros + ones + 1)
+        stop = 1 if depth == 5 else math.exp(kt(zeros, ones) - logs[context, node]) / 2
+        return own if depth == 5 else stop * own + (1 - stop) * chance(before, node, depth + 1)
+
+    words = {k: [*(t or "").encode().lower().split(), None] for k, t in texts.items()}
+    known = Counter(w for k in learned for w in words[k])
+    for r in context_tree.score_documents(rows).collect():
+        want = sum(math.log10(p if one else 1 - p) for before, node, one in decisions(coded[r.doc_id])
+                   for p in [chance(before, node)])
+        base = sum(math.log10((known[w] + 0.1) / (known.total() + 0.1 * (len(known) + 1))) for w in words[r.doc_id])
+        assert (r.score, r.base_score) == (pytest.approx(want, abs=1e-3), pytest.approx(base, abs=1e-6))
+        assert (r.n_tokens, r.n_known) == (len(words[r.doc_id]), sum(w in known for w in words[r.doc_id]))
+
+
 def test_context_tree_scores_do_not_depend_on_parts(documents, monkeypatch):
     scores = lambda: {r.doc_id: r.score for r in context_tree.score_documents(documents).collect()}
     whole = scores()
