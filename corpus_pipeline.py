@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept and the folder of the tables, and returns a
 DataFrame. Stages are written as Parquet in the shared checkpoint folder and read back, so a lost executor never
 repeats an earlier stage.
+
+Ids may be missing or shared, so decisions are made and joined back under a hash of the whole row. Rows that are equal in
+every column are treated alike.
 """
 
 from __future__ import annotations
@@ -18,37 +21,52 @@ from streamscore.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose id is in ``decisions``."""
-    return docs.join(decisions, "doc_id", "left_semi").select(*COLUMNS)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with ``row``, the hash that stands for them."""
+    return docs.select(*COLUMNS, F.xxhash64(*COLUMNS, *[F.col(c).isNull() for c in COLUMNS]).alias("row"))
+
+
+def _as_ids(keyed: DataFrame) -> DataFrame:
+    """Rows known to an operator by their hash instead of their id."""
+    return keyed.drop("doc_id").withColumnRenamed("row", "doc_id")
+
+
+def _chosen(keyed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that ``decisions`` names."""
+    return keyed.join(decisions.select(F.col("doc_id").alias("row")), "row", "left_semi").select(*COLUMNS)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects. A document without id has no decision and is dropped."""
-    scored = quality.score_quality(docs, read_table(spark, sf_dir, "labels"))
-    return _chosen(docs, scored.where("kept").select("doc_id"))
+    """Drop documents that the quality classifier rejects. A label holds for every document with its id."""
+    keyed = _keyed(docs)
+    labels = read_table(spark, sf_dir, "labels").join(keyed.select("doc_id", "row"), "doc_id")
+    return _chosen(keyed, quality.score_quality(_as_ids(keyed), _as_ids(labels)).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    grouped = simhash.near_duplicates(docs, shingle=3, radius=2)
-    return _chosen(docs, grouped.where("doc_id = component_id").select("doc_id")).dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group, and one of rows that are equal."""
+    keyed = _keyed(docs)
+    grouped = simhash.near_duplicates(_as_ids(keyed), shingle=3, radius=2)
+    named = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return keyed.join(named, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark phrases make up a twentieth or more."""
-    judged = decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
-    return _chosen(docs, judged.where("not contaminated").select("doc_id"))
+    keyed = _keyed(docs)
+    judged = decontamination.decontaminate(_as_ids(keyed), read_table(spark, sf_dir, "benchmark"))
+    return _chosen(keyed, judged.where("not contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources near their target weights.
 
-    A document occurs as often as the words taken from it fill it, rounded.
+    A document occurs as often as the words taken from it fill it, rounded; equal rows occur as often as the mean of them.
     """
-    taken = mixing.mix_sources(docs).select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1)))
-                                            .cast("int").alias("copies")).where("copies > 0")
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = _keyed(docs)
+    taken = (mixing.mix_sources(_as_ids(keyed)).groupBy(F.col("doc_id").alias("row"))
+             .agg(F.round(F.avg(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies")).where("copies > 0"))
+    return (keyed.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*COLUMNS))
 
 

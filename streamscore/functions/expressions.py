@@ -14,7 +14,6 @@ from streamscore.contract import DEFAULT_CONTRACT, HIGH_BAND, LOW_BAND, MEDIUM_B
 # Decimal number text as written in CSV cells: optional sign, digits with an
 # optional fraction, optional exponent, surrounding blanks allowed.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def decimal_text_to_double(text: Column) -> Column:
@@ -75,10 +74,6 @@ def exact_mean(value: Column, scale: int = 3) -> Column:
     return _decimal_mean(value, scale).cast("double")
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, null when the denominator is zero."""
-    return F.try_divide(numerator, denominator)
-
 
 def percentage(part: Column, whole: Column, places: int = 2) -> Column:
     """100 x part / whole rounded half away from zero, null on a zero whole."""
@@ -103,10 +98,3 @@ def year_to_date(year: Column) -> dict[str, Column]:
 def time_bucket(ts: Column, grain: str = "minute") -> Column:
     """Truncate a wall-clock timestamp (no zone) to the grain."""
     return F.date_trunc(grain, ts).cast("timestamp_ntz")
-
-
-def processing_time(now=None) -> Column:
-    """The processing time of a batch: a fixed literal when given, else now."""
-    if now is None:
-        return F.current_timestamp()
-    return F.lit(now).cast("timestamp")

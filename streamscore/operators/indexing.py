@@ -2,16 +2,14 @@
 
 Rows are range-partitioned and sorted within partitions; each row's index
 within its partition comes from ``monotonically_increasing_id`` (whose low 33
-bits count rows in the partition), and partition offsets come from per-
-partition counts. The numbered frame is checkpointed first so both uses see
+bits count rows in the partition), and partition offsets come from a small table of
+per-partition counts. The numbered frame is checkpointed first so both uses see
 the same partitioning, even if executors are lost.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = (1 << 33) - 1
@@ -69,11 +67,10 @@ def dense_index(df: DataFrame, order_by: list[str], name: str = "row_index", sta
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     numbered = reliable_checkpoint(ordered.withColumn("_mid", F.monotonically_increasing_id()))
-    counts = (numbered.groupBy(F.shiftright(F.col("_mid"), 33).alias("_pid")).count().collect())
-    sizes = dict((r["_pid"], r["count"]) for r in counts)
-    pids = sorted(sizes)
-    offsets = [0, *accumulate(sizes[p] for p in pids)][:-1]
-    mapping = F.create_map(*[x for p, o in zip(pids, offsets) for x in (F.lit(p), F.lit(o + start))]) \
-        if pids else F.create_map().cast("map<bigint,bigint>")
-    index = mapping[F.shiftright(F.col("_mid"), 33)] + (F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-    return numbered.withColumn(name, index.cast("bigint")).drop("_mid")
+    # One row per partition, so the window and the broadcast are small.
+    earlier = F.sum("count").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (numbered.groupBy(F.shiftright("_mid", 33).alias("_pid")).count()
+               .select("_pid", (F.coalesce(earlier, F.lit(0)) + start).alias("_offset")))
+    return (numbered.join(F.broadcast(offsets), F.shiftright("_mid", 33) == F.col("_pid"))
+            .withColumn(name, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).cast("bigint"))
+            .drop("_mid", "_pid", "_offset"))

@@ -1,4 +1,4 @@
-"""Mirror a warehouse into a second store, and reset a store.
+"""Mirror a warehouse into a second store.
 
 The copy is a full refresh with ids kept. For a Parquet store each table is
 overwritten; for a relational store reached over JDBC, children are cleared
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.operators.indexing import literal_frame
-from streamscore.operators.layers import exists
 from streamscore.sources.legacy import RAW_COLUMNS, WarehouseTables
 
 # Store table names, parents first.
@@ -20,21 +19,14 @@ STORE_TABLES = ("raw_happiness_events", "dim_country", "dim_date", "fact_predict
 
 
 class TableStore:
-    """Four Parquet tables below ``<root>/<generation>/``; a reset starts a new generation."""
+    """Four Parquet tables below one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        marker = f"{self.root}/_generation"
-        self.generation = "g0"
-        if exists(spark, marker):
-            rows = spark.read.text(marker).collect()
-            if rows:
-                self.generation = rows[0]["value"].strip()
-        self._schemas: dict[str, object] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{self.generation}/{name}"
+        return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").parquet(self.path(name))
@@ -42,24 +34,6 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def reset(self, schemas: dict[str, object]) -> "TableStore":
-        """Empty all four tables (new generation) so ids and checkpoints start afresh."""
-        number = int(self.generation.lstrip("g") or 0) + 1
-        self.generation = f"g{number}"
-        literal_frame(self.spark, [(self.generation,)], "value string").coalesce(1).write.mode("overwrite") \
-            .text(f"{self.root}/_generation")
-        for name in STORE_TABLES:
-            literal_frame(self.spark, [], schemas[name]).write.mode("overwrite").parquet(self.path(name))
-        return self
-
-    def counts(self, labels=("raw_events", "countries", "dates", "facts")) -> DataFrame:
-        out = None
-        for label, name in zip(labels, STORE_TABLES):
-            part = self.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(label).alias("table_name"),
-                                                                                "rows")
-            out = part if out is None else out.unionByName(part)
-        return out
-
 
 def source_frames(tables: WarehouseTables) -> dict[str, DataFrame]:
     """The four tables to copy, raw events made distinct by id."""

@@ -6,6 +6,8 @@ metric rows reach the driver.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -36,7 +38,7 @@ def ordered_split(clean_with_order: DataFrame, fraction: float = 0.7,
     firsts = first_occurrence(clean_with_order, contract)
     indexed = dense_index(firsts, [contract.year, "_file", "_line"], "row_index")
     n = indexed.count()
-    cut = int(n * fraction)
+    cut = int(n * Decimal(str(fraction)))  # Exactly the fraction as written; in doubles, 0.7 * 90 is below 63.
     return indexed.select(*contract.fields, "row_index",
                           F.when(F.col("row_index") < cut, "train").otherwise("test").alias("split")) \
         .withColumn("_rows", F.lit(n).cast("bigint"))

@@ -11,12 +11,10 @@ from streamscore.sources.legacy import read_legacy
 
 
 def mirror_warehouse(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Copy the warehouse below ``base`` into a second Parquet store twice (the copy is a refresh)."""
+    """Copy the warehouse below ``base`` into a second Parquet store, replacing what it holds."""
     ensure_settings(spark)
     store = TableStore(spark, target or new_work_dir(spark, "mirror"))
-    tables = read_legacy(spark, base)
-    mirror_to_store(tables, store)
-    return mirror_to_store(tables, store)
+    return mirror_to_store(read_legacy(spark, base), store)
 
 
 def reset_warehouse(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

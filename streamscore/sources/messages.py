@@ -24,13 +24,6 @@ def read_messages(spark: SparkSession, base: str, name: str = "event_messages")
     return df
 
 
-def read_message_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder of message files read as a stream with the fixed envelope schema."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
-
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting: str = "latest", options: dict | None = None) -> DataFrame:
@@ -42,8 +35,3 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA])
-
-
-def distinct_positions(messages: DataFrame) -> DataFrame:
-    """One row per message position; re-delivered rows repeat a whole row."""
-    return messages.dropDuplicates(POSITION)

@@ -33,7 +33,7 @@ def test_split_and_models(spark, data_dir):
     for row, order in PX.clean(base):
         first[row] = min(first.get(row, order), order)
     ordered = sorted(first, key=lambda r: first[r])
-    cut = int(len(ordered) * 0.7)
+    cut = len(ordered) * 7 // 10
     split = {tuple(r)[:9]: (r.row_index, r.split) for r in X.ordered_split(spark, base).collect()}
     assert split == {row: (i, "train" if i < cut else "test") for i, row in enumerate(ordered)}
     x = np.array([row[2:8] for row in ordered[:cut]])

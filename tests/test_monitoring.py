@@ -65,7 +65,7 @@ def test_feature_drift(spark, data_dir):
     for row, order in PX.clean(base):
         first[row] = min(first.get(row, order), order)
     ordered = sorted(first, key=lambda r: first[r])
-    training = np.array([row[2:8] for row in ordered[:int(len(ordered) * 0.7)]])
+    training = np.array([row[2:8] for row in ordered[:len(ordered) * 7 // 10]])
     rows = {r.feature: r for r in monitoring_jobs.feature_drift(spark, base).collect()}
     assert list(rows) == PV.FEATURES
     for k, feature in enumerate(PV.FEATURES):
@@ -100,7 +100,7 @@ def test_extracts_to_dashboard(spark, data_dir):
         first[row] = min(first.get(row, order), order)
     ordered = sorted(first, key=lambda r: first[r])
     x, y = np.array([row[2:8] for row in ordered]), np.array([row[8] for row in ordered])
-    cut, ones = int(len(ordered) * 0.7), np.ones((len(x), 1))
+    cut, ones = len(ordered) * 7 // 10, np.ones((len(x), 1))
     weights = np.linalg.lstsq(np.hstack((ones, x))[:cut], y[:cut], rcond=None)[0]
     want = defaultdict(list)
     for row, prediction in zip(ordered, np.hstack((ones, x)) @ weights):

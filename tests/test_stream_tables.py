@@ -56,7 +56,8 @@ def test_mirror_round_trip(spark, data_dir):
     from streamscore.sources.legacy import read_legacy
     base = str(data_dir / "odd")
     target = new_work_dir(spark, "test-mirror")
-    row = admin_jobs.mirror_warehouse(spark, base, target).first()
+    admin_jobs.mirror_warehouse(spark, base, target)
+    row = admin_jobs.mirror_warehouse(spark, base, target).first()  # A refresh, so a second copy adds nothing.
     tables = read_legacy(spark, base)
     assert row.raw_events == tables.raw_log.select("raw_event_id").distinct().count()
     assert row.facts == tables.facts.count()
