@@ -25,7 +25,9 @@ from streamscore.llm.common import staged, text_of
 ORC_OPTIONS = {"orc.stripe.size": str(64 << 20), "orc.row.index.stride": "1000", "orc.create.index": "true",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zstd"}
 # Text encoded at once; a longer text is encoded by itself.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 32 << 20
+# Distinct words encoded at once: the tokenizer holds many times their size while it works.
+LINE_WORDS = 1 << 14
 _LONG_GAP = re.compile(r" (?:\s|$)")
 _encoders: dict[str, WordEncoder] = {}
 
@@ -63,10 +65,9 @@ class WordEncoder:
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of distinct words with a space before each, and where those of every word start and how many there are."""
-        if not len(words):
-            return np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
-        line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))[0].as_py()
-        ids = self._ids([" " + line])[0]
+        cuts = np.append(np.arange(0, len(words), LINE_WORDS), len(words)).astype(np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(cuts, words), pa.scalar(" ", words.type))
+        ids = np.concatenate([np.zeros(0, np.uint32), *(self._ids([" " + line.as_py()])[0] for line in lines)])
         starts = np.flatnonzero(self.spaced[ids]).astype(np.int32)
         return ids, starts, np.diff(np.append(starts, len(ids))).astype(np.int32)
 
