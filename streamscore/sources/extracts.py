@@ -9,11 +9,12 @@ quotes, quoted fields are unquoted with ``""`` read as one quote.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamscore.contract import DEFAULT_CONTRACT, Contract
 from streamscore.functions.expressions import decimal_text_to_double
+from streamscore.operators.indexing import reliable_checkpoint
 from streamscore.operators.joins import bounded_broadcast
 
 # A comma followed by an even number of double quotes up to the end of the line.
@@ -98,20 +99,20 @@ def read_extracts(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Da
         missing_mapped(contract).alias("_missing"))
 
 
-def lines_from_files(spark, paths: list[str] | str) -> DataFrame:
+def lines_from_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read CSV files into (file_name, line_no, line) rows, one row per physical line.
 
-    Each file is read whole (survey extracts are small) and split on newlines
-    inside the task, so line numbers are exact; the carriage return of CRLF
-    files stays on the line, where the parser drops it.
+    Large files are read by many tasks: each numbers the lines of its splits, and the line counts of the splits before
+    are added. The carriage return of CRLF files stays on the line, where the parser drops it.
     """
-    raw = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    # A final newline leaves one empty element after it, which is not a line.
-    n = F.size(F.split(F.col("value"), "\n"))
-    lines = raw.select("file_name", n.alias("_n"),
-                       F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"))
-    return (lines.filter(~((F.col("_i") == F.col("_n") - 1) & (F.col("line") == "")))
-            .select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line"))
+    # Written first, so that numbering and counting see the same splits.
+    rows = reliable_checkpoint(spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")), "extract-lines")
+    earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = (rows.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+              .select("file_name", "split", (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return rows.join(splits, ["file_name", "split"]).select("file_name", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def rename_aliases(df: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:

@@ -23,6 +23,23 @@ def test_files_to_lines(spark):
     assert [(r.country, r.year, r.gdp) for r in clean] == [("Cora, Republic of", 2018, 1.1)]
 
 
+def test_one_file_is_read_by_many_tasks(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    texts = {"a.csv": "".join(f"line {k},{'x' * (k % 40)}\r\n" for k in range(900)), "b.csv": "one\n\nthree", "c.csv": ""}
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        lines = lines_from_files(spark, str(folder))
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
+        tasks = spark.read.text(str(folder)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert tasks > 5 and got == {(name, k + 1): line for name, text in texts.items()
+                                 for k, line in enumerate(text.removesuffix("\n").split("\n")) if text}
+
+
 def test_rename_and_union(spark):
     a = spark.createDataFrame([("A", 1.0)], "`Country or region` string, `GDP per capita` double")
     b = spark.createDataFrame([(2.0, "B")], "`Economy (GDP per Capita)` double, Country string")
