@@ -3,9 +3,9 @@
 Each bit position gets a non-zero code of radius + 1 bits, and each non-zero query code selects the positions whose code
 has an odd overlap with it. The codes of any ``radius`` positions leave some query code orthogonal to them all, so two
 fingerprints within the radius agree on every bit that this query's mask keeps: they always meet in some table.
-Fingerprints that meet nobody in any table are finished. For the others, links are found without comparing pairs: two
-fingerprints within the radius share a point halfway between them, so all fingerprints around a point are linked
-to one of them.
+Links are found inside the buckets of the tables, without comparing all pairs of a bucket: its fingerprints differ only
+in bits that the mask drops, and two of them within the radius share a point halfway between them. All fingerprints
+around a point are linked to one of them.
 """
 
 from __future__ import annotations
@@ -66,23 +66,37 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def fingerprint_links(marks: DataFrame, radius: int) -> DataFrame:
-    """Links ``a, b`` that connect all distinct values of ``marks(simhash)`` within ``radius`` bits of each other."""
+def halfway_flips(masks: list[int], radius: int) -> list[tuple[int, int, bool]]:
+    """``table, flip, hub``: bit changes that lead from a fingerprint to the halfway points of its bucket in each table.
+
+    Of two fingerprints within the radius, one reaches their common point by a ``hub`` change, the other by any.
+    """
+    near, far = radius // 2, radius - radius // 2
+    return [(table, _signed(sum(1 << bit for bit in bits)), size <= near)
+            for table, mask in enumerate(masks) for size in range(far + 1)
+            for bits in combinations([bit for bit in range(BITS) if not mask >> bit & 1], size)]
+
+
+def fingerprint_links(marks: DataFrame, radius: int, masks: list[int] | None = None) -> DataFrame:
+    """Links ``a, b`` that connect all distinct values of ``marks(simhash)`` within ``radius`` bits of each other.
+
+    ``masks`` are the bits that each table compares, by default those that cover every pair within the radius.
+    """
+    masks = covering_masks(radius) if masks is None else masks
     tables = F.array(*[F.struct(F.lit(k).alias("table"), F.col("simhash").bitwiseAND(F.lit(_signed(mask))).alias("key"))
-                       for k, mask in enumerate(covering_masks(radius))])
+                       for k, mask in enumerate(masks)])
     buckets = marks.select("simhash", F.explode(tables).alias("at")).select("simhash", "at.*")
     shared = buckets.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    meeting = staged(buckets.join(shared, ["table", "key"], "left_semi").select("simhash").distinct(), "meeting")
-    near, far = radius // 2, radius - radius // 2
-    flips = [(sum(1 << bit for bit in bits), size <= near) for size in range(far + 1)
-             for bits in combinations(range(BITS), size)]
-    points = F.transform(F.array(*[F.struct(F.lit(_signed(flip)).alias("flip"), F.lit(hub).alias("hub"))
-                                   for flip, hub in flips]),
-                         lambda f: F.struct(F.col("simhash").bitwiseXOR(f["flip"]).alias("point"), f["hub"].alias("hub")))
-    around = meeting.select("simhash", F.explode(points).alias("p")).select("simhash", "p.point", "p.hub")
-    hubs = (around.groupBy("point").agg(F.min(F.when(F.col("hub"), F.col("simhash"))).alias("b"), F.count(F.lit(1)).alias("n"))
+    meeting = staged(buckets.join(shared, ["table", "key"], "left_semi").select("table", "simhash"), "meeting")
+    # A row per table and dropped bit; their number depends on the radius alone.
+    changes = pa.table(dict(zip(("table", "flip", "hub"), zip(*halfway_flips(masks, radius)))))
+    flips = F.broadcast(marks.sparkSession.createDataFrame(changes))
+    around = meeting.join(flips, "table").select("table", "simhash", F.col("simhash").bitwiseXOR(F.col("flip")).alias("point"), "hub")
+    hubs = (around.groupBy("table", "point")
+            .agg(F.min(F.when(F.col("hub"), F.col("simhash"))).alias("b"), F.count(F.lit(1)).alias("n"))
             .where("n > 1 and b is not null"))
-    return around.join(hubs, "point").where("simhash != b").select(F.col("simhash").alias("a"), "b").distinct()
+    return (around.join(hubs, ["table", "point"]).where("simhash != b")
+            .select(F.col("simhash").alias("a"), "b").distinct())
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:

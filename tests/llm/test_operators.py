@@ -150,6 +150,31 @@ def test_masks_cover_every_pair_of_bits(radius):
         assert any(not mask & changed for mask in masks)
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_links_come_from_the_tables(spark, radius):
+    rng, marks = random.Random(radius), set()
+    for _ in range(12):  # chains of fingerprints, each a few bits from the one before
+        mark = rng.getrandbits(64)
+        for _ in range(6):
+            marks.add(mark)
+            mark ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, radius + 1)))
+    close = lambda a, b, masks: (a ^ b).bit_count() <= radius and any(not (a ^ b) & mask for mask in masks)
+
+    def groups(linked):
+        home = {m: m for m in marks}
+        for _ in marks:
+            home = {m: min(home[o] for o in marks if o == m or linked(o, m)) for m in marks}
+        return home
+
+    rows = spark.createDataFrame([(simhash._signed(m),) for m in marks], "simhash long")
+    every = simhash.covering_masks(radius)
+    for masks in (every, every[:1]):
+        links = {(r.a % 2 ** 64, r.b % 2 ** 64) for r in simhash.fingerprint_links(rows, radius, masks).collect()}
+        assert all(close(a, b, masks) for a, b in links)
+        assert groups(lambda a, b: (a, b) in links or (b, a) in links) == groups(lambda a, b: close(a, b, masks))
+    assert groups(lambda a, b: close(a, b, every)) == groups(lambda a, b: (a ^ b).bit_count() <= radius)
+
+
 def test_decontamination_finds_exact_phrases(spark, texts, nothing):
     rng = random.Random(8)
     item = [f"w{rng.randint(0, 40)}" for _ in range(20)]
