@@ -38,8 +38,8 @@ def archive_web_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Words the training mix takes from each document, sources weighted 5, 2, 1 in turn."""
-    return mixing.mix_sources(read_table(spark, folder, "documents")).drop("by_shard")
+    """Words the training mix and each of its shards take from each document, sources weighted 5, 2, 1 in turn."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

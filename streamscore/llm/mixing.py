@@ -3,8 +3,8 @@
 The mix is dealt in blocks of equal token count. Each shard of the mix gives its blocks to sources by
 highest quotients target / (2k - 1), so every shard holds the target mixture to within a block. What whole blocks miss
 of a source's target is settled in words, so sources smaller than a block are in the mix too. A source lays
-its documents end to end in a seeded random order; the words it gives are taken from that line, going round
-again where a source is repeated.
+its documents end to end in a seeded random order and cuts that line into blocks. Shards draw their blocks in a seeded
+order, and start over once a source has given all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from streamscore.llm.common import running_total, staged, word_count
 
+# Strides for drawing blocks. No block count below 2^60 is a multiple of all three primes, so one of them visits every block.
+STRIDES = (1048583, 1048589, 1048601)
+
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """Tokens wanted from each source of ``sources(source, source_size)``: adds ``target``.
@@ -69,7 +72,7 @@ def shard_quotas(targets: DataFrame, block_tokens: int, shards: int) -> DataFram
 
 
 def shard_spans(targets: DataFrame, quotas: DataFrame, block_tokens: int, shards: int, most: float) -> DataFrame:
-    """Where each shard's words lie on the line of each source: adds ``spans``, a start and stop per shard, to targets.
+    """Which words each shard draws from each source: adds ``spans``, a start and stop in drawing order per shard, to targets.
 
     Shards take their blocks one after the other. What blocks leave of a source's target goes to one shard, chosen by
     a hash of the source; what they exceed it by is cut from the last ones. No source gives more than ``most`` times its size.
@@ -92,8 +95,29 @@ def shard_spans(targets: DataFrame, quotas: DataFrame, block_tokens: int, shards
             .select(F.col("source").alias("of"), "source_size", "target", F.coalesce(spans, nothing).alias("spans")))
 
 
+def drawn_pieces(start: Column, size: Column, source_size: Column, block_tokens: int, shift: Column) -> Column:
+    """A document's pieces, one per block it touches, as ``at`` (first word's place in drawing order) and ``words``.
+
+    What follows the last whole block of a source is drawn last.
+    """
+    blocks = F.floor(source_size / block_tokens)
+    stride = F.lit(STRIDES[-1])
+    for prime in STRIDES[-2::-1]:
+        stride = F.when(blocks % prime != 0, F.lit(prime)).otherwise(stride)
+    end = start + size
+
+    def piece(block: Column) -> Column:
+        first = F.greatest(start, block * block_tokens)
+        drawn = F.when(block < blocks, F.pmod(block * stride + F.pmod(shift, F.greatest(blocks, F.lit(1))),
+                                              F.greatest(blocks, F.lit(1)))).otherwise(block)
+        return F.struct((drawn * block_tokens + first - block * block_tokens).alias("at"),
+                        (F.least(end, (block + 1) * block_tokens) - first).alias("words"))
+
+    return F.transform(F.sequence(F.floor(start / block_tokens), F.floor(F.greatest(start, end - 1) / block_tokens)), piece)
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                block_tokens: int = 64, shards: int = 16, seed: int = 7) -> DataFrame:
+                block_tokens: int = 1024, shards: int = 16, seed: int = 7) -> DataFrame:
     """How many words each shard of the mix takes from each document.
 
     Returns one row per input row: ``doc_id``, ``size`` (words; null text has none), ``source_size``,
@@ -112,13 +136,18 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
                    "mix-quotas")
     lined = running_total(rows, ["source"], "place", "size", "start", ties=("doc_id", "size"))
     around = F.greatest("source_size", F.lit(1))
-
-    def upto(end: Column) -> Column:
-        """Words of the document among the first ``end`` words of its source's line."""
-        part = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), end % around) - F.col("start"))
-        return F.col("size") * F.floor(end / around) + part
-
-    return (lined.join(spans, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("by_shard", F.transform("spans", lambda s: (upto(s["stop"]) - upto(s["start"])).cast("long")))
+    pieces = drawn_pieces(F.col("start"), F.col("size"), F.col("source_size"), block_tokens,
+                          F.xxhash64(F.lit(seed), F.col("source")))
+
+    def taken(span: Column) -> Column:
+        """Words of the document among those of the span, in which the source may come round several times."""
+        first, last = span["start"] % around, span["stop"] % around
+        before = lambda piece, end: F.greatest(F.lit(0), F.least(piece["words"], end - piece["at"]))
+        rounds = F.floor(span["stop"] / around) - F.floor(span["start"] / around)
+        return F.aggregate("pieces", (F.col("size") * rounds).cast("long"),
+                           lambda words, piece: words + before(piece, last) - before(piece, first))
+
+    return (lined.join(spans, F.col("source").eqNullSafe(F.col("of"))).withColumn("pieces", pieces)
+            .withColumn("by_shard", F.transform("spans", taken))
             .select("doc_id", "size", "source_size", "target",
                     F.aggregate("by_shard", F.lit(0).cast("long"), lambda a, b: a + b).alias("taken"), "by_shard"))

@@ -67,7 +67,7 @@ def test_digest_index_keeps_one_copy_over_batches(spark, documents, texts, nothi
 
 
 def test_mix_meets_targets(documents, texts, nothing):
-    rows = mixing.mix_sources(documents).collect()
+    rows = mixing.mix_sources(documents, block_tokens=64).collect()
     assert len(rows) == len(texts) and all(0 <= r.taken <= 2 * r["size"] for r in rows)
     assert all(r["size"] == len((texts[r.doc_id] or "").split()) for r in rows)
     taken, target = Counter(), {}
@@ -77,11 +77,11 @@ def test_mix_meets_targets(documents, texts, nothing):
         target[source] = r.target
     assert math.isclose(sum(target.values()), 1.5 * sum(r["size"] for r in rows))
     assert all(abs(taken[s] - target[s]) <= 2 * 64 for s in target)
-    assert sorted(mixing.mix_sources(documents).collect()) == sorted(rows) and mixing.mix_sources(nothing).count() == 0
+    assert sorted(mixing.mix_sources(documents, block_tokens=64).collect()) == sorted(rows) and mixing.mix_sources(nothing).count() == 0
 
 
 def test_every_shard_of_the_mix_holds_the_target_mixture(documents):
-    rows, shards = mixing.mix_sources(documents, shards=4).collect(), {}
+    rows, shards = mixing.mix_sources(documents, block_tokens=64, shards=4).collect(), {}
     for r in rows:
         assert len(r.by_shard) == 4 and min(r.by_shard) >= 0 and sum(r.by_shard) == r.taken
         source = None if r.doc_id % 7 == 0 else r.doc_id % 4
@@ -95,11 +95,24 @@ def test_sources_smaller_than_a_block_reach_their_target(spark):
     sizes = {"big": 5000, **{f"tiny{k}": k % 9 + 1 for k in range(40)}}
     docs = spark.createDataFrame([(k, "word " * n, source) for k, (source, n) in enumerate(sizes.items())],
                                  "doc_id long, text string, source string")
-    rows = mixing.mix_sources(docs, shards=4).collect()
+    rows = mixing.mix_sources(docs, block_tokens=64, shards=4).collect()
     assert len(rows) == len(sizes) and all(abs(r.taken - r.target) <= 0.5 and r.taken == sum(r.by_shard) for r in rows)
     assert all(sum(r.by_shard[k] for r in rows if r["size"] < 10) > 0 for k in range(4))
 
 
+def test_shards_draw_whole_blocks(spark):
+    docs = spark.createDataFrame([(k, "word " * 8, "ab"[k % 2]) for k in range(200)], "doc_id long, text string, source string")
+    mix = lambda **how: {r.doc_id: (r.taken, r.by_shard) for r in mixing.mix_sources(
+        docs, weights=(1, 1), share=1.25, shards=5, **how).collect()}
+    whole = mix(block_tokens=8)  # every document is a block
+    assert all(taken % 8 == 0 and all(words % 8 == 0 for words in shards) for taken, shards in whole.values())
+    assert whole != mix(block_tokens=8, seed=8) and sum(t for t, _ in whole.values()) == 1.25 * 1600
+    pairs = mix(block_tokens=16)
+    assert {k: t for k, (t, _) in pairs.items()} != {k: t for k, (t, _) in whole.items()}
+    cut = mix(block_tokens=12)  # every second document lies in two blocks
+    assert 4 in {t % 8 for t, _ in cut.values()} and all(t <= 16 for t, _ in cut.values())
+
+
 def test_best_fit_decreasing_equals_placing_one_by_one():
     rng = random.Random(3)
     for _ in range(50):
