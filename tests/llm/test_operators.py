@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -374,3 +375,23 @@ def test_quality_learns_and_defines_missing_labels(spark):
     rows = quality.score_quality(docs, labels).collect()
     assert len(rows) == 302 and sum(r.kept == (r.doc_id < 150) for r in rows if r.doc_id < 300) >= 294
     assert all(r.kept for r in quality.score_quality(docs, labels.limit(0)).collect())
+
+
+def test_views_learn_from_every_unlabelled_document(spark, documents):
+    features = quality.describe(documents.repartition(5)).toArrow()
+    content, page = quality._views(features)
+    good = (np.arange(len(content)) % 3 > 0).astype(float)
+    views, limits = [quality.View(content, good), quality.View(page, good)], [(-0.2, 0.4), (0.1, np.inf)]
+    found = quality.marked_products(spark.createDataFrame(features).repartition(3), views, limits)
+    for teacher, student, x in ((0, 1, page), (1, 0, content)):
+        margin, z = views[teacher].margin((content, page)[teacher]), views[student].scaled(x)
+        for kind, sure in enumerate((margin <= limits[teacher][0], margin >= limits[teacher][1])):
+            assert np.allclose(found[student][kind], z[sure].T @ z[sure])
+    assert found[1][0][0, 0] > 0 and found[1][1][0, 0] > 0 and found[0][1][0, 0] == 0
+    # Of ten ordered labels the upper six are at least 80 % good; no share of the lower ones is 80 % bad.
+    assert quality.sure_limits(np.arange(10.0), np.array([1, 0, 1, 0, 0, 1, 1, 1, 1, 1]), 0.8) == (-np.inf, 4.0)
+
+
+def test_quality_of_an_empty_table(spark, nothing):
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert quality.score_quality(nothing, labels).count() == 0
