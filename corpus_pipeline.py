@@ -61,11 +61,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources near their target weights.
 
-    A document occurs as often as the words taken from it fill it, rounded; equal rows occur as often as the mean of them.
+    A document occurs as often as the words taken from it fill it. A hash of the row settles the fraction that is left, so
+    that the fractions of many documents add up; equal rows occur as often as the mean of them.
     """
     keyed = _keyed(docs)
+    chance = F.pmod(F.xxhash64(F.lit("copies"), "row"), F.lit(1 << 20)) / (1 << 20)
     taken = (mixing.mix_sources(_as_ids(keyed)).groupBy(F.col("doc_id").alias("row"))
-             .agg(F.round(F.avg(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies")).where("copies > 0"))
+             .agg(F.avg(F.col("taken") / F.greatest("size", F.lit(1))).alias("times"))
+             .select("row", F.floor(F.col("times") + chance).cast("int").alias("copies")).where("copies > 0"))
     return (keyed.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*COLUMNS))
 
