@@ -95,3 +95,10 @@ def test_step_outputs(spark, data_dir):
     for v in messages.values():
         counts[_checked(v)[:2]] += 1
     assert summary == dict(counts)
+
+
+@pytest.mark.parametrize("job", [E.parse_events, E.event_type_errors, E.event_value_errors, E.validate_events])
+def test_each_message_is_parsed_once(spark, data_dir, job):
+    """In brackets, and in braces only if it holds a bracket itself."""
+    plan = job(spark, str(data_dir / "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2
