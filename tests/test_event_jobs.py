@@ -8,6 +8,7 @@ import pytest
 
 import plain_validator as PV
 from streamscore.plans import event_jobs as E
+from streamscore.sources.tables import MESSAGE_SCHEMA
 
 MODEL_TERMS = [("gdp", 1.0), ("family", 0.5), ("health", 1.0), ("freedom", 1.0), ("generosity", 0.5),
                ("corruption", 1.0)]
@@ -98,7 +99,8 @@ def test_step_outputs(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [E.parse_events, E.event_type_errors, E.event_value_errors, E.validate_events])
-def test_each_message_is_parsed_once(spark, data_dir, job):
+def test_each_message_is_parsed_once(spark, tmp_path, job):
     """In brackets, and in braces only if it holds a bracket itself."""
-    plan = job(spark, str(data_dir / "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/event_messages.parquet")
+    plan = job(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 2
