@@ -7,6 +7,7 @@ are landed before anything that depends on a model runs, so a failing model leav
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from streamscore.operators.warehouse import BATCH, SCHEMAS, Warehouse
 # raw_event_id: a code above the low 40 bits of the offset.
 _OFFSET_BITS = 40
 _MAX_CODE = 1 << (63 - _OFFSET_BITS)
+# Messages that one task validates at most.
+_TASK_ROWS = 100_000
 # Follows a batch's key in the keys of what repairs add to it.
 REPAIRED = "+repaired"
 
@@ -46,23 +49,37 @@ def with_raw_event_ids(wh: Warehouse, messages: DataFrame, key: str) -> DataFram
             .withColumn("raw_event_id", F.shiftleft("topic_code", _OFFSET_BITS) + low).drop("topic_code", "stretch"))
 
 
-def _without_repeats(wh: Warehouse, batch: DataFrame, key: str) -> DataFrame:
-    """One row per message of a staged batch, and none that another batch has landed.
+def _spread(messages: DataFrame) -> DataFrame:
+    """Number messages with ids as ``row`` and deal them evenly over tasks, a few for each core.
+
+    Validation costs most of a load, and the messages of one day or file lie together in few splits of a log.
+    """
+    rows, cores = messages.count(), messages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(rows / _TASK_ROWS), min(ceil(rows / 1000), 3 * cores), 1)
+    return messages.withColumn("row", F.monotonically_increasing_id()).repartition(tasks, "raw_event_id")
+
+
+def _repeats(wh: Warehouse, batch: DataFrame, key: str) -> DataFrame | None:
+    """Ids of a staged batch that come more than once, with the row to keep: -1 for messages that another batch has landed.
 
     Copies and landed messages are found by id alone, so message texts are never shuffled for it. Landed ids are restricted
     to the batch's offsets, a filter with which the scan skips files of older messages.
     """
     bounds = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
     if bounds["low"] is None:
-        return batch
+        return None
     copies = (batch.groupBy("raw_event_id").agg(F.min("row").alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1")
               .select("raw_event_id", "keep"))
     landed = (wh.read("raw_landing").where((F.col(BATCH) != key) & F.col("kafka_offset").between(bounds["low"], bounds["high"]))
               .join(batch, "raw_event_id", "left_semi").select("raw_event_id", F.lit(-1).cast("bigint").alias("keep")))
-    repeats = copies.unionByName(landed)
-    if repeats.isEmpty():
+    repeats = copies.unionByName(landed).groupBy(F.col("raw_event_id").alias("repeated")).agg(F.min("keep").alias("keep"))
+    return reliable_checkpoint(repeats, "batch-repeats")
+
+
+def _without_repeats(batch: DataFrame, repeats: DataFrame | None) -> DataFrame:
+    """One row per message of a staged batch, and none that another batch has landed."""
+    if repeats is None or repeats.isEmpty():
         return batch
-    repeats = repeats.groupBy(F.col("raw_event_id").alias("repeated")).agg(F.min("keep").alias("keep"))
     return (batch.join(repeats, F.col("raw_event_id") == F.col("repeated"), "left")
             .where("keep is null or keep = row").drop("repeated", "keep"))
 
@@ -149,19 +166,22 @@ def _load(wh: Warehouse, messages: DataFrame, key: str, prediction: Column, cont
     now_col = F.lit(now if now.tzinfo else now.replace(tzinfo=timezone.utc)).cast("timestamp")
     batch_key = F.lit(key)
     # Staged as Parquet in the shared checkpoint folder, which survives lost executors.
-    batch = reliable_checkpoint(validate_events(with_raw_event_ids(wh, messages, key), contract).select(
-        "raw_event_id", F.monotonically_increasing_id().alias("row"), "topic", "partition", "offset", "timestamp",
+    batch = reliable_checkpoint(validate_events(_spread(with_raw_event_ids(wh, messages, key)), contract).select(
+        "raw_event_id", "row", "topic", "partition", "offset", "timestamp",
         F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("event_payload_text"),
         F.when(F.col("parsed"), F.to_json("doc")).alias("event_payload"),
         "processing_status", "error_field", contract.country, contract.year, *contract.numbers), "batch-messages")
-    fresh = _without_repeats(wh, batch, key)
+    repeats = _repeats(wh, batch, key)
+    fresh = _without_repeats(batch, repeats)
+    stages = [batch] if repeats is None else [batch, repeats]
     # 1. landing, before anything that can fail on a message
     wh.write(fresh.select(
         "raw_event_id", F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("message_timestamp"),
         "event_payload_text", "event_payload", now_col.alias("received_at"), batch_key.alias(BATCH)), "raw_landing")
     if land_only:
-        drop_checkpoint(wh.spark, checkpoint_location(batch))
+        for stage in stages:
+            drop_checkpoint(wh.spark, checkpoint_location(stage))
         return
     validated = fresh.drop("topic", "partition", "offset", "event_payload_text", "event_payload", "row")
     if prepare is not None:
@@ -181,5 +201,5 @@ def _load(wh: Warehouse, messages: DataFrame, key: str, prediction: Column, cont
     for repair in wh.batches("raw_outcomes", key + REPAIRED):  # This run has judged anew what a repair had finished.
         for name in ("fact_predictions", "live_partials", "raw_outcomes"):
             wh.replace_batch(wh.read(name).limit(0), name, repair)
-    for stage in (checked, batch):
+    for stage in (checked, *stages):
         drop_checkpoint(wh.spark, checkpoint_location(stage))

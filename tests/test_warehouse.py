@@ -67,3 +67,15 @@ def test_import_then_reset(spark, data_dir):
     counts = admin_jobs.reset_warehouse(spark, base).collect()
     assert [(r.table_name, r.rows) for r in counts] == [("raw_events", 0), ("countries", 0), ("dates", 0),
                                                         ("facts", 0)]
+
+
+def test_a_batch_from_one_split_is_validated_by_many_tasks(spark):
+    # Made-up messages that lie together, as those of one day do in a log.
+    log = spark.range(0, 8000, 1, 1).selectExpr(
+        "'made.up' topic", "0 partition", "id offset", "timestamp '2026-05-04 10:00:00' timestamp", "cast(null as binary) key",
+        "cast('no json' as binary) value")
+    wh = Warehouse(spark, new_work_dir(spark, "test-spread")).create()
+    process_batch(wh, log.unionByName(log.where("offset < 10")).coalesce(1), "a", F.lit(1.0))
+    landed = wh.read("raw_landing")
+    assert len(landed.inputFiles()) > 1
+    assert sorted(r.kafka_offset for r in landed.collect()) == list(range(8000))
