@@ -16,6 +16,8 @@ from streamscore.operators.layers import file_system
 from streamscore.operators.warehouse import GROWING, SCHEMAS, Warehouse
 
 FILE_BYTES = 256 << 20
+# Rows that one task sorts at most. Outcomes take few bytes in a file, but many while they are sorted.
+FILE_ROWS = 4_000_000
 # Large tables are sorted by these columns, so that scans skip files by their statistics.
 _ORDER = {name: ["raw_event_id"] for name in ("raw_landing", "raw_outcomes", "fact_predictions")}
 
@@ -30,8 +32,8 @@ def _bytes(wh: Warehouse, name: str) -> int:
     return sum(fs.getContentSummary(path).getLength() for path, fs in found)
 
 
-def compact(wh: Warehouse, file_bytes: int = FILE_BYTES) -> Warehouse:
-    """Merge the files of all tables into files of about ``file_bytes``. No row, id, status or time changes.
+def compact(wh: Warehouse, file_bytes: int = FILE_BYTES, file_rows: int = FILE_ROWS) -> Warehouse:
+    """Merge the files of all tables into files of about ``file_bytes`` or ``file_rows``. No row, id, status or time changes.
 
     Run one compaction at a time. One that dies leaves a whole warehouse behind, and the next one finishes its work.
     """
@@ -42,7 +44,8 @@ def compact(wh: Warehouse, file_bytes: int = FILE_BYTES) -> Warehouse:
     def merge(name: str) -> list[str]:
         held = past.read(name).inputFiles()
         if held:
-            files, rows, order = ceil(_bytes(past, name) / file_bytes), past.read(name), _ORDER.get(name)
+            rows, order = past.read(name), _ORDER.get(name)
+            files = min(len(held), max(ceil(_bytes(past, name) / file_bytes), ceil(rows.count() / file_rows)))
             rows = (rows.repartitionByRange(files, *order).sortWithinPartitions(*order) if order else rows.coalesce(files))
             rows.write.mode("overwrite").parquet(wh.path(name, merged))
         return sorted(held)

@@ -56,3 +56,13 @@ def test_a_batch_that_runs_during_the_switch_is_not_lost(spark, monkeypatch):
     assert sorted((r.country_name, r.processing_status) for r in scored_messages(fresh).collect()) == [
         ("Chad", "VALID"), ("Peru", "VALID")]
     assert fresh.read("dim_country").count() == 2
+
+
+def test_no_task_sorts_more_rows_than_allowed(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "test-file-rows")).create()
+    for start, names in enumerate((["Peru", "Chad"], ["Oman", "Fiji"])):
+        process_batch(wh, _messages(spark, names, start=10 * start), names[0], F.expr(SCORE))
+    before = _rows(wh)
+    compaction.compact(wh, file_rows=2)
+    assert _rows(wh) == before
+    assert compaction.data_files(wh, "raw_landing") == 2
